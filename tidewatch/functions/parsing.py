@@ -1,14 +1,15 @@
 """Strict parsing of raw report text into typed values.
 
-All parsers are built from native expressions (regular expressions,
-``try_make_timestamp``, ``try_cast``), so they stay inside whole-stage
-code generation and never throw under ANSI mode: unreadable text is NULL.
+All parsers are built from native expressions (regular expressions, a
+strict date parser, ``try_cast``), kept small so whole-stage generated code
+stays compact, and they never throw under ANSI mode: unreadable text is
+NULL.
 Times are read as UTC whatever the session time zone is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accepted time layouts, tried in this order.
@@ -18,8 +19,6 @@ ISO_8601 = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]
 
 # Signed integer text with optional surrounding white space.
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
-# Decimal text with an optional exponent, or NaN.
-DECIMAL_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn])\s*$"
 
 TIME_FORMATS = ("day_first", "year_first", "iso")
 
@@ -28,36 +27,37 @@ def _num(text: Column, pos: int, length: int) -> Column:
     return F.substring(text, pos, length).try_cast("int")
 
 
-def _utc_time(text: Column, pattern: str, y: int, mo: int, d: int) -> Column:
-    """Wall-clock fields read as UTC; impossible dates and second 60 give NULL.
+def _layout(t: Column) -> Column:
+    """1 for day-first, 2 for year-first, 3 for ISO text; NULL when no layout matches."""
+    return F.when(t.rlike(DAY_FIRST), F.lit(1)).when(t.rlike(YEAR_FIRST), F.lit(2)).when(t.rlike(ISO_8601), F.lit(3))
 
-    The pattern fixes every field's width, so once it matches, fields sit at
-    fixed positions: ``y``, ``mo`` and ``d`` are the 1-based starts of year,
-    month and day; hour, minute and second follow at 12, 15 and 18.
-    """
-    sec = _num(text, 18, 2)
-    made = F.try_make_timestamp(
-        _num(text, y, 4), _num(text, mo, 2), _num(text, d, 2), _num(text, 12, 2), _num(text, 15, 2), sec,
-        F.lit("UTC"),
-    )
-    return F.when(text.rlike(pattern) & (sec < 60), made)
 
+def _parse(t: Column, layout: Column) -> Column:
+    """UTC timestamp of text ``t`` whose layout code is ``layout``.
 
-def _iso_time(text: Column) -> Column:
-    base = _utc_time(text, ISO_8601, 1, 6, 9)
-    tail = F.substring(text, 20, 64)
+    The layouts fix every field's width. The date (first ten characters) is
+    read with a strict date parser, which does not depend on any time zone
+    and rejects impossible dates; hour, minute and second sit at fixed
+    positions and are range-checked. An ISO offset is then subtracted.
+    """
+    head = F.substring(t, 1, 10)
+    day = F.when(layout == 1, F.try_to_date(head, "dd/MM/yyyy")).otherwise(
+        F.try_to_date(head, "yyyy-MM-dd")
+    )
+    hh, mi, ss = _num(t, 12, 2), _num(t, 15, 2), _num(t, 18, 2)
+    clock_ok = (hh < 24) & (mi < 60) & (ss < 60)
+    secs = F.unix_date(day).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
+    tail = F.substring(t, 20, 64)
+    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}(:?\d{2})?)$", 1)
+    digits = F.regexp_replace(zone, "[^0-9]", "")
+    zone_s = F.substring(digits, 1, 2).try_cast("int") * 3600 + F.coalesce(
+        F.substring(digits, 3, 2).try_cast("int"), F.lit(0)
+    ) * 60
+    offset = F.when(zone.startswith("-"), -zone_s).when(zone.startswith("+"), zone_s).otherwise(F.lit(0))
     fraction = F.regexp_extract(tail, r"^\.(\d{1,6})", 1)
     micros = F.when(fraction == "", F.lit(0)).otherwise(F.rpad(fraction, 6, "0").try_cast("long"))
-    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}(:?\d{2})?)$", 1)
-    zone_digits = F.regexp_replace(zone, "[^0-9]", "")
-    zone_hours = F.substring(zone_digits, 1, 2).try_cast("int")
-    zone_minutes = F.when(F.length(zone_digits) == 4, F.substring(zone_digits, 3, 2).try_cast("int")).otherwise(0)
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_s = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (zone_hours * 3600 + zone_minutes * 60))
-    return F.when(
-        base.isNotNull(),
-        F.timestamp_micros(F.unix_micros(base) + micros - offset_s.cast("long") * 1_000_000),
-    )
+    iso_shift = F.when(layout == 3, micros - offset.cast("long") * 1_000_000).otherwise(F.lit(0))
+    return F.when(layout.isNotNull() & clock_ok, F.timestamp_micros(secs * 1_000_000 + iso_shift))
 
 
 def parse_report_time(text: Column | str) -> Column:
@@ -65,21 +65,37 @@ def parse_report_time(text: Column | str) -> Column:
 
     Layouts: ``dd/MM/yyyy HH:mm:ss``, ``yyyy-MM-dd HH:mm:ss``, then ISO-8601
     with ``T``, an optional fraction and an optional offset (converted to
-    UTC). Every field needs two digits (four for the year).
+    UTC). Every field needs two digits (four for the year); impossible
+    dates and times give NULL. The result does not depend on the session
+    time zone.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(_utc_time(t, DAY_FIRST, 7, 4, 1), _utc_time(t, YEAR_FIRST, 1, 6, 9), _iso_time(t))
+    return _parse(t, _layout(t))
+
+
+def with_report_time(df: DataFrame, text: str, out: str, format_out: str | None = None) -> DataFrame:
+    """Add the parsed UTC time of column ``text`` as ``out`` (and its layout name as ``format_out``)."""
+    t = F.col(text)
+    laid = df.withColumn("_lay", _layout(t))
+    stamped = laid.withColumn(out, _parse(t, F.col("_lay")))
+    if format_out:
+        stamped = stamped.withColumn(
+            format_out,
+            F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing"))
+            .when(F.col(out).isNull(), F.lit("unreadable"))
+            .otherwise(F.element_at(F.array(*[F.lit(f) for f in TIME_FORMATS]), F.col("_lay"))),
+        )
+    return stamped.drop("_lay")
 
 
 def report_time_format(text: Column | str) -> Column:
     """Which layout reads the text: day_first, year_first, iso, missing or unreadable."""
     t = F.col(text) if isinstance(text, str) else text
+    layout = _layout(t)
     return (
         F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing"))
-        .when(_utc_time(t, DAY_FIRST, 7, 4, 1).isNotNull(), F.lit("day_first"))
-        .when(_utc_time(t, YEAR_FIRST, 1, 6, 9).isNotNull(), F.lit("year_first"))
-        .when(_iso_time(t).isNotNull(), F.lit("iso"))
-        .otherwise(F.lit("unreadable"))
+        .when(_parse(t, layout).isNull(), F.lit("unreadable"))
+        .otherwise(F.element_at(F.array(*[F.lit(f) for f in TIME_FORMATS]), layout))
     )
 
 
@@ -91,9 +107,16 @@ def parse_long(text: Column | str) -> Column:
 
 
 def parse_double(text: Column | str) -> Column:
-    """Decimal text to DOUBLE; 'NaN' gives NaN; anything else gives NULL."""
+    """Decimal text to DOUBLE; 'NaN' gives NaN; anything else gives NULL.
+
+    Text made only of digits, signs, a point, an exponent mark and white
+    space is handed to ``try_cast``, which rejects malformed numbers; this
+    keeps out the extra spellings a cast accepts ('Infinity', '1.5d', hex).
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast("double"))
+    decimal_chars = F.translate(t, "0123456789+-.eE \t\r\n", "") == ""
+    is_nan = F.upper(F.trim(t)) == "NAN"
+    return F.when(decimal_chars | is_nan, t.try_cast("double"))
 
 
 def is_blank(text: Column | str) -> Column:

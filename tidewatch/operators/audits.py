@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import haversine_km
-from tidewatch.functions.parsing import is_blank, parse_double, parse_long, parse_report_time, report_time_format
+from tidewatch.functions.parsing import is_blank, parse_double, parse_long, with_report_time
 
-# Raw fields checked for unreadable text, in report order, with the typed name used in reports.
+# Raw fields checked for unreadable text, in report order, with the name used in reports.
 CHECKED_FIELDS = (
-    ("timestamp_text", "timestamp", parse_report_time),
+    ("timestamp_text", "timestamp", lambda c: F.col("_parsed_time")),
     ("mmsi", "mmsi", parse_long),
     ("latitude", "latitude", parse_double),
     ("longitude", "longitude", parse_double),
@@ -38,15 +38,14 @@ def mmsi_validity_audit(raw: DataFrame) -> DataFrame:
 
 def timestamp_format_audit(raw: DataFrame) -> DataFrame:
     """Lines per file and time layout (day_first, year_first, iso, missing, unreadable)."""
-    return raw.groupBy("source_file", report_time_format("timestamp_text").alias("format")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    labelled = with_report_time(raw.select("source_file", "timestamp_text"), "timestamp_text", "_t", "format")
+    return labelled.groupBy("source_file", "format").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def late_report_audit(raw: DataFrame, max_delay_s: int = 3600) -> DataFrame:
     """Per file: lines, timed lines, lines that arrived more than ``max_delay_s`` late, the worst delay."""
-    ts = parse_report_time("timestamp_text")
-    rows = raw.select("source_file", ts.alias("ts"), "received_at").withColumn(
+    timed = with_report_time(raw.select("source_file", "timestamp_text", "received_at"), "timestamp_text", "ts")
+    rows = timed.withColumn(
         "_delay", F.unix_micros("received_at") - F.unix_micros("ts")
     )
     late = F.col("_delay") > F.lit(max_delay_s * 1_000_000)
@@ -87,14 +86,18 @@ def duplicate_report_audit(typed: DataFrame) -> DataFrame:
 
 
 def bad_field_list(typed_name: str = "bad_fields"):
-    """Names of fields whose text is present but unreadable, in report order."""
+    """Names of fields whose text is present but unreadable, in report order.
+
+    Expects the parsed time in ``_parsed_time`` (see :func:`with_report_time`).
+    """
     checks = [F.when(~is_blank(raw) & parser(raw).isNull(), F.lit(name)) for raw, name, parser in CHECKED_FIELDS]
     return F.filter(F.array(*checks), lambda x: x.isNotNull()).alias(typed_name)
 
 
 def quarantine_bad_reports(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Lines with at least one present but unreadable field, with the file they came from."""
-    listed = raw.select("*", bad_field_list()).where(F.size("bad_fields") > 0)
+    timed = with_report_time(raw, "timestamp_text", "_parsed_time")
+    listed = timed.select(*raw.columns, bad_field_list()).where(F.size("bad_fields") > 0)
     if keep_raw:
         return listed
     return listed.select("line_id", "source_file", "bad_fields")

@@ -40,40 +40,33 @@ def add_neighbours(
     unique per row. ``previous`` maps output name to the source column of
     the previous row; ``following`` does the same for the next row. The
     first row of a key gets NULL previous values, the last NULL next values.
-    A ``_chunk`` column must already be present (see :func:`with_chunk`)
-    or is added from ``order[0]``.
+
+    Rows inside a chunk take their neighbours from a window over
+    (key, chunk). Only the first and last row of each chunk can have a
+    neighbour in another chunk; those edge rows (at most two per key and
+    chunk) get a second window over the key, in which the row before a
+    chunk's first row is the previous chunk's last row. Both branches read
+    the same shuffle, and no join touches the large side.
     """
     following = following or {}
+    keys = list(keys)
     if CHUNK not in df.columns:
         df = with_chunk(df, order[0], chunk_s)
-    keys = list(keys)
-    part = [*keys, CHUNK]
-    w = Window.partitionBy(*part).orderBy(*order)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     rows = df.withColumn("_is_first", F.row_number().over(w) == 1).withColumn(
         "_is_last", F.lead(F.lit(True)).over(w).isNull()
     )
-    for out, src in previous.items():
-        rows = rows.withColumn(f"_lag_{out}", F.lag(src).over(w))
-    for out, src in following.items():
-        rows = rows.withColumn(f"_lead_{out}", F.lead(src).over(w))
-
-    # Chunk summary: the first and last row of every (key, chunk).
-    tail = F.max(F.struct(*[F.col(c) for c in order], *[F.col(s).alias(f"p_{o}") for o, s in previous.items()]))
-    head = F.min(F.struct(*[F.col(c) for c in order], *[F.col(s).alias(f"n_{o}") for o, s in following.items()]))
-    ends = rows.groupBy(*part).agg(tail.alias("_tail"), head.alias("_head"))
-    wk = Window.partitionBy(*keys).orderBy(CHUNK)
-    ends = ends.select(
-        *part, F.lag("_tail").over(wk).alias("_prev_tail"), F.lead("_head").over(wk).alias("_next_head")
-    )
-
-    out = rows.join(ends, part, "inner")
-    for o in previous:
-        out = out.withColumn(o, F.when(F.col("_is_first"), F.col(f"_prev_tail.p_{o}")).otherwise(F.col(f"_lag_{o}")))
-    for o in following:
-        out = out.withColumn(o, F.when(F.col("_is_last"), F.col(f"_next_head.n_{o}")).otherwise(F.col(f"_lead_{o}")))
-    drop = ["_is_first", "_is_last", "_prev_tail", "_next_head"]
-    drop += [f"_lag_{o}" for o in previous] + [f"_lead_{o}" for o in following]
-    return out.drop(*drop)
+    rows = rows.withColumns({out: F.lag(src).over(w) for out, src in previous.items()})
+    rows = rows.withColumns({out: F.lead(src).over(w) for out, src in following.items()})
+    inner = rows.where(~F.col("_is_first") & ~F.col("_is_last"))
+    edges = rows.where(F.col("_is_first") | F.col("_is_last"))
+    we = Window.partitionBy(*keys).orderBy(*order)
+    patched = edges.withColumns({
+        out: F.when(F.col("_is_first"), F.lag(src).over(we)).otherwise(F.col(out)) for out, src in previous.items()
+    }).withColumns({
+        out: F.when(F.col("_is_last"), F.lead(src).over(we)).otherwise(F.col(out)) for out, src in following.items()
+    })
+    return inner.unionByName(patched).drop("_is_first", "_is_last")
 
 
 def running_count(
@@ -86,21 +79,24 @@ def running_count(
 ) -> DataFrame:
     """Per key, the number of rows up to and including this one where ``flag`` is true.
 
-    The prefix sum is split like :func:`add_neighbours`: a running sum
-    inside each (key, chunk) plus the flags of all earlier chunks, taken
-    from the per-chunk summary.
+    A running sum inside each (key, chunk) plus the total of all earlier
+    chunks. The chunk totals come from the last row of each chunk (one row
+    per key and chunk), whose prefix sums over the key are joined back.
     """
     if CHUNK not in df.columns:
         df = with_chunk(df, order[0], chunk_s)
     keys = list(keys)
     part = [*keys, CHUNK]
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    as_int = F.col(flag).cast("bigint")
-    rows = df.withColumn("_local", F.sum(as_int).over(w))
-    sums = rows.groupBy(*part).agg(F.sum(as_int).alias("_chunk_sum"))
+    w = Window.partitionBy(*part).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.withColumn("_local", F.sum(F.col(flag).cast("bigint")).over(running)).withColumn(
+        "_is_last", F.lead(F.lit(True)).over(w).isNull()
+    )
+    totals = rows.where("_is_last").select(*part, "_local")
     wk = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(*part, F.coalesce(F.sum("_chunk_sum").over(wk), F.lit(0)).alias("_before"))
-    return rows.join(sums, part, "inner").withColumn(out, F.col("_before") + F.col("_local")).drop("_local", "_before")
+    offsets = totals.select(*part, F.coalesce(F.sum("_local").over(wk), F.lit(0)).alias("_before"))
+    joined = rows.join(offsets, part, "inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_local")).drop("_local", "_before", "_is_last")
 
 
 def dedupe_sorted(df: DataFrame, keys: Sequence[str], same: Sequence[str], tiebreak: Sequence[str]) -> DataFrame:

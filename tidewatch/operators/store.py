@@ -36,9 +36,10 @@ def ingest_split(raw: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
 
 def unreadable_times(raw: DataFrame) -> DataFrame:
     """Lines whose time text cannot be read, with their raw text (one pass, no join)."""
-    from tidewatch.functions.parsing import parse_report_time
+    from tidewatch.functions.parsing import with_report_time
 
-    return raw.where(parse_report_time("timestamp_text").isNull()).select("line_id", "source_file", "timestamp_text")
+    timed = with_report_time(raw.select("line_id", "source_file", "timestamp_text"), "timestamp_text", "_t")
+    return timed.where(F.col("_t").isNull()).select("line_id", "source_file", "timestamp_text")
 
 
 def ais_csv_ingest(raw: DataFrame, period: Period) -> DataFrame:

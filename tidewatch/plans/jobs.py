@@ -22,7 +22,7 @@ from tidewatch.operators import (
     areas, audits, encounters, graph, proximity, reports, segments, store, support, tracks, traffic,
 )
 from tidewatch.plans.encounter_job import encounter_tables, run_encounter_job
-from tidewatch.sources.positions import POSITION_COLUMNS, typed_columns
+from tidewatch.sources.positions import POSITION_COLUMNS, typed_once
 from tidewatch.sources.positions import typed_positions as type_reports
 from tidewatch.sources.sinks import checkpoint_root
 from tidewatch.sources.tables import INGEST_LOG, POSITION_STORE, SEARCH_AREAS, read_reports, read_table
@@ -46,7 +46,7 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_reports(spark, folder)
-    return traffic.vessel_static_profile(raw.select(*typed_columns(carry=("mobile_type",))))
+    return traffic.vessel_static_profile(typed_once(raw, carry=("mobile_type",)))
 
 
 # Loading and typing

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.parsing import parse_double, parse_long, parse_report_time
+from tidewatch.functions.parsing import parse_double, parse_long, with_report_time
 
 MEASURES = ("latitude", "longitude", "sog", "cog", "heading")
 TEXTS = ("nav_status", "vessel_name", "ship_type")
@@ -17,11 +17,11 @@ POSITION_COLUMNS = (
 
 
 def typed_columns(carry: tuple[str, ...] = ()) -> list:
-    """Select list that types one raw line; ``carry`` columns pass through first."""
+    """Select list that types one raw line with a parsed ``_time`` column; ``carry`` columns follow line_id."""
     return [
         F.col("line_id").cast("bigint").alias("line_id"),
         *[F.col(c) for c in carry],
-        parse_report_time("timestamp_text").alias("timestamp"),
+        F.col("_time").alias("timestamp"),
         parse_long("mmsi").alias("mmsi"),
         *[parse_double(c).alias(c) for c in ("latitude", "longitude")],
         F.col("nav_status").cast("string").alias("nav_status"),
@@ -31,6 +31,18 @@ def typed_columns(carry: tuple[str, ...] = ()) -> list:
     ]
 
 
+def typed_once(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Type each line exactly once.
+
+    The typed values are built inside a one-element ``inline`` generator.
+    Filters on typed columns cannot be pushed below a generator, so later
+    period, validity and area predicates read the parsed values instead of
+    repeating the text parsing inside every predicate.
+    """
+    timed = with_report_time(raw, "timestamp_text", "_time")
+    return timed.select(F.inline(F.array(F.struct(*typed_columns(carry)))))
+
+
 def typed_positions(raw: DataFrame) -> DataFrame:
     """One typed row per raw line, repeats kept.
 
@@ -38,12 +50,11 @@ def typed_positions(raw: DataFrame) -> DataFrame:
     digits, measures are decimal text (``NaN`` allowed) and texts are kept
     as they are. No range checks: sentinel values such as 91 or 511 stay.
     """
-    return raw.select(*typed_columns())
+    return typed_once(raw)
 
 
 def typed_with_lineage(raw: DataFrame) -> DataFrame:
     """Typed positions plus the file each line came from and its arrival time."""
-    cols = typed_columns(carry=("source_file", "received_at"))
-    return raw.select(*cols).select(
+    return typed_once(raw, carry=("source_file", "received_at")).select(
         "line_id", "source_file", "received_at", *[c for c in POSITION_COLUMNS if c != "line_id"]
     )
