@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_SEARCH as S
 from tidewatch.operators import (
-    areas, audits, encounters, graph, proximity, reports, segments, store, support, tracks, traffic,
+    areas, audits, encounters, graph, jumps, proximity, reports, segments, store, support, tracks, traffic,
 )
 from tidewatch.plans.encounter_job import encounter_tables, run_encounter_job
 from tidewatch.sources.positions import POSITION_COLUMNS, typed_once
@@ -99,6 +99,10 @@ def clean_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(spark, folder)
 
 
+def iterative_jump_removal(spark: SparkSession, folder: str) -> DataFrame:
+    return jumps.iterative_jump_removal(tracks.track_kinematics(_typed(spark, folder), S), S.cleaning.max_implied_sog_kn)
+
+
 def cleaning_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.cleaning_rejections(_typed(spark, folder), S)
 
