@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_SEARCH as S
 from tidewatch.operators import (
-    areas, audits, encounters, graph, jumps, proximity, reports, segments, store, support, tracks, traffic,
+    areas, audits, encounters, graph, jumps, learning, motion, proximity, reports, segments, shapes, store, support,
+    tracks, traffic,
 )
 from tidewatch.plans.encounter_job import encounter_tables, run_encounter_job
 from tidewatch.sources.positions import POSITION_COLUMNS, typed_once
@@ -291,3 +292,26 @@ def multi_area_closest_event(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return areas.area_stage_counts(_typed(spark, folder), read_table(spark, folder, SEARCH_AREAS))
+
+
+# Motion analyses
+
+
+def cpa_interpolated(spark: SparkSession, folder: str) -> DataFrame:
+    return motion.cpa_interpolated(_clean(spark, folder), S)
+
+
+def track_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return motion.track_anomaly_scores(_clean(spark, folder))
+
+
+def anchorage_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return motion.anchorage_clusters(tracks.area_extract(_typed(spark, folder), S.area, S.period))
+
+
+def track_simplification(spark: SparkSession, folder: str) -> DataFrame:
+    return shapes.track_simplification(_clean(spark, folder))
+
+
+def ship_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.ship_type_classifier(_clean(spark, folder), _profiles(spark, folder))
