@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import compare
-from tidewatch.operators import proximity_sql, tracks_sql
+from tidewatch.operators import audits_sql, proximity_sql, tracks_sql
 from tidewatch.plans import jobs
 
 CASES = {
@@ -28,6 +28,22 @@ CASES = {
     "nearest_encounter_per_vessel": (jobs.nearest_encounter_per_vessel, proximity_sql.NEAREST_ENCOUNTER_PER_VESSEL),
     "daily_encounter_summary": (jobs.daily_encounter_summary, proximity_sql.DAILY_ENCOUNTER_SUMMARY),
     "encounter_hotspots": (jobs.encounter_hotspots, proximity_sql.ENCOUNTER_HOTSPOTS),
+    "encounter_episodes": (jobs.encounter_episodes, audits_sql.ENCOUNTER_EPISODES),
+    "cleaning_rejections": (jobs.cleaning_rejections, audits_sql.CLEANING_REJECTIONS),
+    "mmsi_validity_audit": (jobs.mmsi_validity_audit, audits_sql.MMSI_VALIDITY_AUDIT),
+    "timestamp_format_audit": (jobs.timestamp_format_audit, audits_sql.TIMESTAMP_FORMAT_AUDIT),
+    "late_report_audit": (jobs.late_report_audit, audits_sql.LATE_REPORT_AUDIT),
+    "duplicate_report_audit": (jobs.duplicate_report_audit, audits_sql.DUPLICATE_REPORT_AUDIT),
+    "quarantine_bad_reports": (jobs.quarantine_bad_reports, audits_sql.QUARANTINE_BAD_REPORTS),
+    "ingest_reconciliation": (jobs.ingest_reconciliation, audits_sql.INGEST_RECONCILIATION),
+    "area_config_validation": (jobs.area_config_validation, audits_sql.AREA_CONFIG_VALIDATION),
+    "reporting_gaps": (jobs.reporting_gaps, audits_sql.REPORTING_GAPS),
+    "voyage_segments": (jobs.voyage_segments, audits_sql.VOYAGE_SEGMENTS),
+    "traffic_density_grid": (jobs.traffic_density_grid, audits_sql.TRAFFIC_DENSITY_GRID),
+    "hourly_area_traffic": (jobs.hourly_area_traffic, audits_sql.HOURLY_AREA_TRAFFIC),
+    "vessel_identity_changes": (jobs.vessel_identity_changes, audits_sql.VESSEL_IDENTITY_CHANGES),
+    "vessel_static_profile": (jobs.vessel_static_profile, audits_sql.VESSEL_STATIC_PROFILE),
+    "speed_profile_by_ship_type": (jobs.speed_profile_by_ship_type, audits_sql.SPEED_PROFILE_BY_SHIP_TYPE),
 }
 
 
