@@ -38,6 +38,17 @@ def typed_feed(raw_stream: DataFrame) -> DataFrame:
     return typed_with_lineage(raw_stream).withWatermark("received_at", WATERMARK_DELAY)
 
 
+def after_watermark(condition):
+    """A row filter that the optimizer keeps above the arrival watermark.
+
+    Filters that do not mention the watermark column are pushed below it,
+    and the rows they drop would then no longer move event time forward; a
+    job that ignores most lines would see its watermark stall. Tying the
+    condition to ``received_at`` keeps every arriving line counted.
+    """
+    return F.when(F.col("received_at").isNotNull(), condition).otherwise(F.lit(False))
+
+
 def on_time(max_delay_s: int = MAX_DELAY_S):
     """Reports with a readable time that arrived at most ``max_delay_s`` after it."""
     delay = F.unix_micros("received_at") - F.unix_micros("timestamp")

@@ -25,7 +25,9 @@ from tidewatch.functions.geo import distance_to_centre_km, in_area, in_bounding_
 from tidewatch.operators.proximity import encounter_pairs
 from tidewatch.operators.store import INGEST_COLUMNS, unreadable_times
 from tidewatch.operators.tracks import in_period
-from tidewatch.streaming.feed import BATCH, MAX_DELAY_S, on_time, read_batches, typed_feed, write_batch
+from tidewatch.streaming.feed import (
+    BATCH, MAX_DELAY_S, after_watermark, on_time, read_batches, typed_feed, write_batch,
+)
 
 HOUR_MS = MAX_DELAY_S * 1000
 
@@ -104,7 +106,7 @@ def dedupe_stream(raw_stream: DataFrame) -> DataFrame:
     Per-key state only needs to live until no on-time copy can arrive,
     i.e. until the arrival watermark passes the report time plus an hour.
     """
-    fresh = typed_feed(raw_stream).where(on_time() & F.col("mmsi").isNotNull()).select(
+    fresh = typed_feed(raw_stream).where(after_watermark(on_time() & F.col("mmsi").isNotNull())).select(
         *DEDUPE_COLUMNS, F.unix_micros("timestamp").alias("ts_us"), F.unix_micros("received_at").alias("received_us")
     )
     return fresh.groupBy("mmsi", "timestamp", "latitude", "longitude").applyInPandasWithState(
@@ -228,10 +230,11 @@ def clean_track_stream(raw_stream: DataFrame, search: EncounterSearch) -> DataFr
     later on-time report is then newer. The per-vessel state holds the
     last final point and the points of the last hour.
     """
-    typed = typed_feed(raw_stream).where(on_time())
-    area_rows = typed.where(
-        in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates() & in_bounding_box(search.area)
-    ).withColumn("distance_to_center_km", distance_to_centre_km(search.area))
+    typed = typed_feed(raw_stream)
+    area_rows = typed.where(after_watermark(
+        on_time() & in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates()
+        & in_bounding_box(search.area)
+    )).withColumn("distance_to_center_km", distance_to_centre_km(search.area))
     area_rows = area_rows.where(F.col("distance_to_center_km") <= F.lit(search.area.radius_km))
     fields = area_rows.select("mmsi", "received_at", F.unix_micros("timestamp").alias("ts"), *POINT_FIELDS)
     cleaned = fields.groupBy("mmsi").applyInPandasWithState(
@@ -319,10 +322,10 @@ def area_count_stream(raw_stream: DataFrame, search: EncounterSearch) -> DataFra
     A window can still grow until the arrival watermark is an hour past
     its end; then it is final and emitted.
     """
-    typed = typed_feed(raw_stream).where(on_time())
-    rows = typed.where(
-        in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates() & in_area(search.area)
-    ).select((F.floor(F.unix_seconds("timestamp") / WINDOW_S) * WINDOW_S).alias("start_s"), "mmsi", "received_at")
+    typed = typed_feed(raw_stream)
+    rows = typed.where(after_watermark(
+        on_time() & in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates() & in_area(search.area)
+    )).select((F.floor(F.unix_seconds("timestamp") / WINDOW_S) * WINDOW_S).alias("start_s"), "mmsi", "received_at")
     counted = rows.groupBy("start_s").applyInPandasWithState(
         _window_counter, "start_s long, reports long, vessels long", "reports long, vessels array<long>", "append",
         GroupStateTimeout.EventTimeTimeout,
