@@ -37,6 +37,17 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.clean_tracks(_typed(spark, folder), S)
 
 
+def _clean_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tracks checkpointed to the shared folder, for jobs that read them more than once.
+
+    Each reading branch prunes different columns, so Spark could not reuse
+    one computation of the tracks; a checkpoint computes them once and cuts
+    the lineage, so a lost executor does not redo the cleaning either.
+    """
+    checkpoint_root(spark)
+    return _clean(spark, folder).checkpoint()
+
+
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return proximity.encounter_pairs(_clean(spark, folder), S.area, S.proximity)
 
@@ -124,28 +135,28 @@ def ranked_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_support(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     return support.candidate_support(proximity.search_candidates(clean, S), clean, S.support)
 
 
 def closest_supported_event(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S).event
+    return encounter_tables(read_reports(spark, folder), S, reuse=True).event
 
 
 def selected_trajectory(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S).trajectory
+    return encounter_tables(read_reports(spark, folder), S, reuse=True).trajectory
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S).summary
+    return encounter_tables(read_reports(spark, folder), S, reuse=True).summary
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S).stages
+    return encounter_tables(read_reports(spark, folder), S, reuse=True).stages
 
 
 def track_polylines(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S).polylines
+    return encounter_tables(read_reports(spark, folder), S, reuse=True).polylines
 
 
 def closest_encounter_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,20 +164,20 @@ def closest_encounter_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_supported_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     pairs = proximity.encounter_pairs(clean, S.area, S.proximity)
     return support.all_supported_encounters(pairs, clean, S.support, S.proximity.max_separation_m)
 
 
 def event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = _clean_once(spark, folder)
     pairs = proximity.encounter_pairs(clean, S.area, S.proximity)
     judged = support.all_supported_encounters(pairs, clean, S.support, S.proximity.max_separation_m)
     return support.event_trajectories(judged, clean, S.support)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return encounters.threshold_sweep(_clean(spark, folder), S)
+    return encounters.threshold_sweep(_clean_once(spark, folder), S)
 
 
 # Encounter summaries
