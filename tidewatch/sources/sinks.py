@@ -43,7 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or keep streaming progress store it there.
-    The session's checkpoint directory is set from it when unset.
+    The session's checkpoint directory is set from it when unset. A
+    local-mode session (driver and executors on one machine) without the
+    setting gets a fresh folder of its own; a cluster session must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,4 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # The checkpoint dir gets a per-application subfolder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="tidewatch-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job state")
