@@ -85,32 +85,59 @@ DEDUPE_SCHEMA = ("line_id long, received_at timestamp, timestamp timestamp, mmsi
                  "longitude double, sog double, nav_status string")
 
 
+def _position_keys(frame: pd.DataFrame) -> list[tuple]:
+    """Hashable (time, latitude, longitude) keys; NULL and NaN stay distinct and each equals itself."""
+    def part(values, nulls):
+        return ["null" if n else repr(float(v)) for v, n in zip(values, nulls)]
+
+    lat = part(frame["latitude"], frame["lat_null"])
+    lon = part(frame["longitude"], frame["lon_null"])
+    return list(zip(frame["ts_us"].astype("int64"), lat, lon))
+
+
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a report the first time its (vessel, time, position) is seen; forget it after an hour."""
-    if state.hasTimedOut:
+    """Emit each (time, position) of one vessel the first time it arrives.
+
+    The state holds the positions seen whose report time is less than an
+    hour behind the arrival watermark: older ones can no longer get an
+    on-time copy and are dropped from the state.
+    """
+    seen_ts, seen_key = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+    seen = set(zip(seen_ts, seen_key))
+    rows = [b for b in batches if not b.empty]
+    if rows:
+        batch = pd.concat(rows).sort_values(["received_us", "line_id"], kind="stable")
+        keys = _position_keys(batch)
+        fresh = []
+        for i, k in enumerate(keys):
+            packed = (k[0], f"{k[1]}|{k[2]}")
+            if packed not in seen:
+                seen.add(packed)
+                fresh.append(i)
+        if fresh:
+            yield batch.iloc[fresh][list(DEDUPE_COLUMNS)]
+    horizon_us = (state.getCurrentWatermarkMs() - HOUR_MS) * 1000
+    kept = sorted(k for k in seen if k[0] >= horizon_us)
+    if kept:
+        state.update(([k[0] for k in kept], [k[1] for k in kept]))
+        state.setTimeoutTimestamp(max(kept[0][0] // 1000 + HOUR_MS + 1, state.getCurrentWatermarkMs() + 1))
+    elif state.exists:
         state.remove()
-        return
-    rows = pd.concat(list(batches))
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values(["received_us", "line_id"]).head(1)
-    state.update((True,))
-    ts_ms = int(first["ts_us"].iloc[0]) // 1000
-    state.setTimeoutTimestamp(max(ts_ms + HOUR_MS + 1, state.getCurrentWatermarkMs() + 1))
-    yield first[list(DEDUPE_COLUMNS)]
 
 
 def dedupe_stream(raw_stream: DataFrame) -> DataFrame:
     """First arrivals of each (mmsi, timestamp, latitude, longitude) among on-time reports.
 
-    Per-key state only needs to live until no on-time copy can arrive,
-    i.e. until the arrival watermark passes the report time plus an hour.
+    State is kept per vessel: the positions it reported within the last
+    hour of report time, which is all an on-time copy can repeat.
     """
     fresh = typed_feed(raw_stream).where(after_watermark(on_time() & F.col("mmsi").isNotNull())).select(
-        *DEDUPE_COLUMNS, F.unix_micros("timestamp").alias("ts_us"), F.unix_micros("received_at").alias("received_us")
+        *DEDUPE_COLUMNS, F.unix_micros("timestamp").alias("ts_us"), F.unix_micros("received_at").alias("received_us"),
+        F.col("latitude").isNull().alias("lat_null"), F.col("longitude").isNull().alias("lon_null"),
     )
-    return fresh.groupBy("mmsi", "timestamp", "latitude", "longitude").applyInPandasWithState(
-        _first_arrival, DEDUPE_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+    return fresh.groupBy("mmsi").applyInPandasWithState(
+        _first_arrival, DEDUPE_SCHEMA, "seen_ts array<long>, seen_key array<string>", "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
