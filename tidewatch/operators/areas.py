@@ -75,9 +75,23 @@ def searchable_areas(areas: DataFrame) -> list[tuple[int, EncounterSearch]]:
 
 
 def multi_area_closest_event(typed: DataFrame, areas: DataFrame) -> DataFrame:
-    """The closest supported encounter of every usable area, one row per area that has one."""
+    """The closest supported encounter of every usable area, one row per area that has one.
+
+    Raw lines are typed once; the rows inside any area's period and box are
+    checkpointed, and every area's search reads only those.
+    """
+    from tidewatch.functions.geo import in_bounding_box
+    from tidewatch.sources.sinks import checkpoint_root
+
+    usable = searchable_areas(areas)
+    if usable:
+        inside_any = F.lit(False)
+        for _, search in usable:
+            inside_any = inside_any | (in_period(search.period) & in_bounding_box(search.area))
+        checkpoint_root(typed.sparkSession)
+        typed = typed.where(inside_any).checkpoint()
     parts = []
-    for area_id, search in searchable_areas(areas):
+    for area_id, search in usable:
         clean = clean_tracks(typed, search)
         event = select_event(search_candidates(clean, search), clean, search.support)
         parts.append(event.select(
