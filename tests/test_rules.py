@@ -203,3 +203,12 @@ def test_no_supported_candidate_gives_empty_outputs(spark):
     assert event.count() == 0
     assert reports.selected_trajectory(event, clean, S.support).count() == 0
     assert reports.event_summary(event).count() == 0
+
+
+def test_planar_box_is_narrower_than_the_circle(spark):
+    from tidewatch.functions.geo import in_area, in_planar_box
+
+    # 92.53 km due east of the centre: inside the circle, outside the flat-earth box.
+    df = spark.createDataFrame([(55.225, 15.704), (55.225, 14.245)], "latitude double, longitude double")
+    got = [(r[0], r[1]) for r in df.select(in_planar_box(S.area), in_area(S.area)).collect()]
+    assert got == [(False, True), (True, True)]
