@@ -44,6 +44,8 @@ CASES = {
     "vessel_identity_changes": (jobs.vessel_identity_changes, audits_sql.VESSEL_IDENTITY_CHANGES),
     "vessel_static_profile": (jobs.vessel_static_profile, audits_sql.VESSEL_STATIC_PROFILE),
     "speed_profile_by_ship_type": (jobs.speed_profile_by_ship_type, audits_sql.SPEED_PROFILE_BY_SHIP_TYPE),
+    "vessel_daily_summary": (jobs.vessel_daily_summary, audits_sql.VESSEL_DAILY_SUMMARY),
+    "encounter_type_matrix": (jobs.encounter_type_matrix, audits_sql.ENCOUNTER_TYPE_MATRIX),
 }
 
 

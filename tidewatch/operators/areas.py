@@ -106,9 +106,22 @@ def multi_area_closest_event(typed: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def area_stage_counts(typed: DataFrame, areas: DataFrame) -> DataFrame:
-    """Rows and vessels at the month, valid, area and moving stages, for every usable area."""
+    """Rows and vessels at the month, valid, area and moving stages, for every usable area.
+
+    Raw lines are typed once; the rows inside any area's period are
+    checkpointed and every area's counts read only those.
+    """
+    from tidewatch.sources.sinks import checkpoint_root
+
+    usable = searchable_areas(areas)
+    if usable:
+        in_any_period = F.lit(False)
+        for _, search in usable:
+            in_any_period = in_any_period | in_period(search.period)
+        checkpoint_root(typed.sparkSession)
+        typed = typed.where(in_any_period).checkpoint()
     parts = []
-    for area_id, search in searchable_areas(areas):
+    for area_id, search in usable:
         month = in_period(search.period)
         valid = month & F.col("mmsi").isNotNull() & valid_coordinates()
         inside = valid & in_area(search.area)

@@ -219,3 +219,28 @@ one AS (
 SELECT * FROM one WHERE len(reasons) > 0
 UNION ALL SELECT * FROM dups
 UNION ALL SELECT * FROM noise WHERE len(reasons) > 0"""
+
+VESSEL_DAILY_SUMMARY = "WITH" + CLEAN_CTES + f""",
+raw AS (SELECT mmsi, CAST(timestamp AS DATE) AS day, count(*) AS raw_reports FROM area GROUP BY 1, 2),
+s AS (SELECT mmsi, CAST(timestamp AS DATE) AS day, sog, latitude, longitude,
+        lag(timestamp) OVER w AS pts, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+      FROM clean WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude)),
+m AS (SELECT mmsi, day, count(*) AS clean_points,
+        coalesce(sum(CASE WHEN pts IS NOT NULL AND CAST(pts AS DATE) = day
+                          THEN {hav('plat', 'plon', 'latitude', 'longitude')} END), 0.0) AS distance_km,
+        avg(sog) AS avg_sog, max(sog) AS max_sog
+      FROM s GROUP BY 1, 2)
+SELECT raw.mmsi, raw.day, raw_reports, coalesce(clean_points, 0) AS clean_points,
+  coalesce(distance_km, 0.0) AS distance_km, avg_sog, max_sog
+FROM raw LEFT JOIN m USING (mmsi, day)"""
+
+ENCOUNTER_TYPE_MATRIX = "WITH" + PAIRS_CTES + """,
+types AS (SELECT mmsi, trim(ship_type) AS v, count(*) AS n, max(timestamp) AS last FROM typed
+          WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL AND trim(ship_type) <> '' GROUP BY 1, 2),
+profile AS (SELECT mmsi, arg_min(v, (-n, -epoch_us(last), v)) AS ship_type FROM types GROUP BY 1),
+vp AS (SELECT mmsi_a, mmsi_b, count(*) AS n_pairs, min(separation_m) AS m FROM pairs GROUP BY 1, 2),
+t AS (SELECT vp.*, coalesce(pa.ship_type, 'Unknown') AS ta, coalesce(pb.ship_type, 'Unknown') AS tb
+      FROM vp LEFT JOIN profile pa ON pa.mmsi = vp.mmsi_a LEFT JOIN profile pb ON pb.mmsi = vp.mmsi_b)
+SELECT least(ta, tb) AS type_1, greatest(ta, tb) AS type_2, count(*) AS vessel_pairs,
+  sum(n_pairs) AS report_pairs, min(m) AS min_separation_m
+FROM t GROUP BY 1, 2"""
