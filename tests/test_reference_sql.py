@@ -28,6 +28,7 @@ CASES = {
     "nearest_encounter_per_vessel": (jobs.nearest_encounter_per_vessel, proximity_sql.NEAREST_ENCOUNTER_PER_VESSEL),
     "daily_encounter_summary": (jobs.daily_encounter_summary, proximity_sql.DAILY_ENCOUNTER_SUMMARY),
     "encounter_hotspots": (jobs.encounter_hotspots, proximity_sql.ENCOUNTER_HOTSPOTS),
+    "all_supported_encounters": (jobs.all_supported_encounters, proximity_sql.ALL_SUPPORTED_ENCOUNTERS),
     "encounter_episodes": (jobs.encounter_episodes, audits_sql.ENCOUNTER_EPISODES),
     "cleaning_rejections": (jobs.cleaning_rejections, audits_sql.CLEANING_REJECTIONS),
     "mmsi_validity_audit": (jobs.mmsi_validity_audit, audits_sql.MMSI_VALIDITY_AUDIT),

@@ -147,3 +147,22 @@ SELECT floor(event_latitude * 100) / 100 AS cell_lat, floor(event_longitude * 10
   count(*) AS report_pairs, count(DISTINCT (mmsi_a, mmsi_b)) AS vessel_pairs, min(separation_m) AS min_separation_m,
   min(event_timestamp) AS first_event, max(event_timestamp) AS last_event
 FROM pairs GROUP BY 1, 2"""
+
+ALL_SUPPORTED_ENCOUNTERS = "WITH" + PAIRS_CTES + f""",
+moments AS (SELECT mmsi_a AS mmsi, event_timestamp FROM pairs UNION SELECT mmsi_b, event_timestamp FROM pairs),
+st AS (
+  SELECT m.mmsi, m.event_timestamp, count(c.timestamp) AS n,
+    count(*) FILTER (WHERE c.timestamp < m.event_timestamp) AS nb,
+    count(*) FILTER (WHERE c.timestamp > m.event_timestamp) AS na, avg(c.sog) AS s
+  FROM moments m LEFT JOIN clean c
+    ON c.mmsi = m.mmsi AND c.timestamp BETWEEN m.event_timestamp - INTERVAL 600 SECOND AND m.event_timestamp + INTERVAL 600 SECOND
+  GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY {", ".join("p." + c for c in PAIR_ORDER.split(", "))}) AS rank, p.mmsi_a, p.mmsi_b, p.ts_a, p.ts_b, p.event_timestamp,
+  p.separation_m, p.time_gap_seconds,
+  sa.n AS points_a, sa.nb AS before_a, sa.na AS after_a, sa.s AS avg_sog_a,
+  sb.n AS points_b, sb.nb AS before_b, sb.na AS after_b, sb.s AS avg_sog_b,
+  sa.n >= 4 AND sa.nb >= 1 AND sa.na >= 1 AND sb.n >= 4 AND sb.nb >= 1 AND sb.na >= 1 AS supported
+FROM pairs p
+JOIN st sa ON sa.mmsi = p.mmsi_a AND sa.event_timestamp = p.event_timestamp
+JOIN st sb ON sb.mmsi = p.mmsi_b AND sb.event_timestamp = p.event_timestamp"""
