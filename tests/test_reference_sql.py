@@ -29,6 +29,7 @@ CASES = {
     "daily_encounter_summary": (jobs.daily_encounter_summary, proximity_sql.DAILY_ENCOUNTER_SUMMARY),
     "encounter_hotspots": (jobs.encounter_hotspots, proximity_sql.ENCOUNTER_HOTSPOTS),
     "all_supported_encounters": (jobs.all_supported_encounters, proximity_sql.ALL_SUPPORTED_ENCOUNTERS),
+    "track_polylines": (jobs.track_polylines, proximity_sql.TRACK_POLYLINES),
     "encounter_episodes": (jobs.encounter_episodes, audits_sql.ENCOUNTER_EPISODES),
     "cleaning_rejections": (jobs.cleaning_rejections, audits_sql.CLEANING_REJECTIONS),
     "mmsi_validity_audit": (jobs.mmsi_validity_audit, audits_sql.MMSI_VALIDITY_AUDIT),

@@ -166,3 +166,23 @@ SELECT row_number() OVER (ORDER BY {", ".join("p." + c for c in PAIR_ORDER.split
 FROM pairs p
 JOIN st sa ON sa.mmsi = p.mmsi_a AND sa.event_timestamp = p.event_timestamp
 JOIN st sb ON sb.mmsi = p.mmsi_b AND sb.event_timestamp = p.event_timestamp"""
+
+TRACK_POLYLINES = "WITH" + SUPPORT_CTES + """,
+traj AS (
+  SELECT c.mmsi, c.vessel_name, c.timestamp, c.latitude, c.longitude
+  FROM clean c JOIN event e ON c.mmsi IN (e.mmsi_a, e.mmsi_b)
+   AND c.timestamp BETWEEN e.event_timestamp - INTERVAL 600 SECOND AND e.event_timestamp + INTERVAL 600 SECOND
+), labelled AS (
+  SELECT *, CAST(mmsi AS VARCHAR) || ' - ' || CASE WHEN vessel_name IS NULL OR vessel_name = '' THEN 'UNKNOWN'
+                                                   ELSE vessel_name END AS label
+  FROM traj
+)
+SELECT label, mmsi, count(*) AS n_points,
+  arg_min(timestamp, (timestamp, latitude, longitude)) AS first_timestamp,
+  arg_min(latitude, (timestamp, latitude, longitude)) AS first_latitude,
+  arg_min(longitude, (timestamp, latitude, longitude)) AS first_longitude,
+  arg_max(timestamp, (timestamp, latitude, longitude)) AS last_timestamp,
+  arg_max(latitude, (timestamp, latitude, longitude)) AS last_latitude,
+  arg_max(longitude, (timestamp, latitude, longitude)) AS last_longitude,
+  list({'timestamp': timestamp, 'latitude': latitude, 'longitude': longitude} ORDER BY timestamp, latitude, longitude) AS path
+FROM labelled GROUP BY label, mmsi"""
