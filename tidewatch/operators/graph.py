@@ -1,38 +1,47 @@
-"""Connected components of the encounter graph (vessels linked by close encounters)."""
+"""Connected components of a graph given as links, for graphs of any shape and size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.sources.sinks import checkpoint_root
+from tidewatch.sources.sinks import stored
 
 
-def connected_components(links: DataFrame, src: str = "mmsi_a", dst: str = "mmsi_b", max_rounds: int = 100) -> DataFrame:
-    """Label every vertex of an undirected graph with the smallest vertex id of its component.
+def connected_components(links: DataFrame, src: str = "mmsi_a", dst: str = "mmsi_b") -> DataFrame:
+    """Label every linked vertex (``id``) with the smallest vertex of its component (``label``).
 
-    Minimum-label propagation: each round a vertex takes the smallest label
-    among itself and its neighbours, as a join plus an aggregation that
-    combines map-side, so a hub vertex never lands whole in one task. Each
-    round's labels are checkpointed to the shared checkpoint folder to cut
-    the lineage. Stops when no label changes.
+    Each round hangs every vertex's larger neighbours, then its smaller
+    ones, on the smallest neighbour, until each component is a star around
+    its smallest vertex. Rounds grow with the logarithm of the longest chain,
+    not with its length. Only sums reach Spark's driver; each round's links
+    are stored in the shared folder.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    edges = links.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = edges.select(F.col("u").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("id", "u"), "u").groupBy("v").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered.withColumnRenamed("v", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        ).checkpoint()
-        labels = updated.select("id", "label")
-        if updated.where("changed").limit(1).count() == 0:
+    edges = stored(links.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).where("u > v").distinct())
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        edges = _hang(both, F.least("u", "least")).where("other > u").select(F.col("other").alias("u"), F.col("top").alias("v"))
+        down = stored(edges.distinct())
+        hung = _hang(down, F.col("least"))
+        edges = hung.select(F.col("other").alias("u"), F.col("top").alias("v")).unionByName(hung.select("u", F.col("top").alias("v")))
+        edges = stored(edges.where("u > v").distinct())
+        now = edges.agg(F.count_if(F.lit(True)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
+        before = now
+    tops = edges.select(F.col("v").alias("id")).distinct().withColumn("label", F.col("id"))
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("label")).unionByName(tops)
+
+
+def _hang(edges: DataFrame, top: Column) -> DataFrame:
+    """Each edge (``u``, ``other``) with the smallest vertex around ``u`` as ``top``.
+
+    ``least(u, u)`` hides that the aggregate is already dealt out by ``u``:
+    the join then shuffles both sides, and Spark can split a hub's edges.
+    """
+    least = edges.groupBy("u").agg(F.min("v").alias("least")).select(F.least("u", "u").alias("_u"), "least")
+    return edges.withColumnRenamed("v", "other").join(least, F.col("u") == F.col("_u")).select("u", "other", top.alias("top"))
 
 
 def encounter_graph_components(closest: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,3 +66,24 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job state")
+
+
+def run_folder(spark: SparkSession) -> str:
+    """A new path in the cluster's shared folder; what is written there goes when the session's JVM ends."""
+    folder = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the cluster's shared folder and read it back.
+
+    Later steps start from the stored rows: they are computed once, survive
+    lost executors, and joins on them can split hot keys because nothing is
+    left of the plan that made them.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
