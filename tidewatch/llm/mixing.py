@@ -12,7 +12,7 @@ from tidewatch.llm.tables import running_total
 from tidewatch.llm.text import word_count
 from tidewatch.sources.sinks import stored
 
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 TOLERANCE = 1e-7
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import line_dedup, mixing, packing, quality, simhash, token_files
+from tidewatch.llm import html_text, language, line_dedup, mixing, packing, quality, simhash, token_files, vectors
 from tidewatch.llm.tables import read_documents
 from tidewatch.sources.sinks import run_folder
 
@@ -17,6 +17,29 @@ def vocabulary(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _share(divisor: int) -> Column:
+    """Remainder of a stable hash of the document's id, to set documents apart for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: predicted language and its score; a quarter of the documents is held out of the fit."""
+    docs = read_documents(spark, folder).withColumn("held_out", _share(4) == 2)
+    model = language.fit_languages(docs.where(~F.col("held_out")).select("text", "lang"))
+    return language.identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its main text and the text's length."""
+    return html_text.extract_main_text(read_documents(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others are nearly parallel to it, and its group of near duplicates."""
+    linked = vectors.link_vectors(read_documents(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines, lines dropped because many documents share them, and a digest of what is left."""
     kept = line_dedup.drop_shared_lines(read_documents(spark, folder))

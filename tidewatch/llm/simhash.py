@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.links import smallest_connected
 from tidewatch.llm.text import utf8
 from tidewatch.operators.graph import connected_components
 from tidewatch.sources.sinks import stored
@@ -53,18 +54,6 @@ def fingerprints(words_in_shingle: int):
     return of
 
 
-def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For nodes 0..n-1 linked by pairs (a, b): each node's smallest connected node."""
-    label = np.arange(n)
-    while len(a):
-        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(label, up := label[label]):
-            label = up
-        a, b = label[a], label[b]
-        a, b = a[a != b], b[a != b]
-    return label
-
-
 def _meetings(prints: np.ndarray, own: np.ndarray, flips: np.ndarray, bit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of owners that reach one variant by flipping up to ``flips`` of the ``bit`` lowest bits.
 
@@ -125,7 +114,7 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
         label = np.arange(len(own))
         for a, b in _meetings(there, label.copy(), reach - flipped, low):
             near = np.bitwise_count(own[a] ^ own[b]) <= max_distance
-            label = _forest(np.concatenate([np.arange(len(own)), a[near]]), np.concatenate([label, b[near]]), len(own))
+            label = smallest_connected(np.concatenate([np.arange(len(own)), a[near]]), np.concatenate([label, b[near]]), len(own))
         linked = np.flatnonzero(label != np.arange(len(own)))
         return pd.DataFrame({"a": own[linked].view("i8"), "b": own[label[linked]].view("i8")})
 
