@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.text import small_batches
 from tidewatch.llm.tokens import token_encoder
 from tidewatch.sources.sinks import stored
 
 GROUP_PIECES = 20_000
-PIECE = "struct<start:bigint,length:bigint,ids_crc32:bigint,ids:binary>"
+PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 
 
 class OpenWindows:
@@ -89,19 +90,17 @@ def pack_documents(
     encode = token_encoder(docs.sparkSession, tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.arrow_udf(f"array<{PIECE}>")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]))
-        for texts in batches:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
             rows = []
-            for ids in encode(texts):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 ids += end
-                cuts = [(at, ids[4 * at : 4 * (at + window)]) for at in range(0, len(ids) // 4, window)]
-                rows.append([(at, len(cut) // 4, zlib.crc32(cut), cut if with_ids else None) for at, cut in cuts])
-            yield pa.array([[dict(zip(("start", "length", "ids_crc32", "ids"), p)) for p in row] for row in rows], kind)
+                for at in range(0, len(ids) // 4, window):
+                    piece = ids[4 * at : 4 * (at + window)]
+                    rows.append((doc_id, at, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece if with_ids else None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])], PIECE)
 
-    cut = docs.select("doc_id", pieces(F.col("text")).alias("_pieces"))
-    cut = cut.select("doc_id", F.aggregate("_pieces", F.lit(0).cast("long"), lambda n, p: n + p.length).alias("doc_tokens"), F.inline("_pieces"))
+    cut = docs.select("doc_id", "text").mapInArrow(pieces, ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in PIECE))
     cut = stored(cut.withColumn("_piece", F.monotonically_increasing_id()))
     groups = max(1, -(-cut.count() // GROUP_PIECES))
 

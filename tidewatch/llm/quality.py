@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewatch.llm.text import SPACE, utf8
 from tidewatch.sources.sinks import stored
@@ -53,7 +54,7 @@ def measure(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.arrow_udf(f"struct<{','.join(f'{m}:bigint' for m in MEASURES)}>")
+@F.arrow_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
 def _measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         columns = zip(*(measure(t) for t in utf8(texts)))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import html_text, language, line_dedup, mixing, packing, quality, simhash, token_files, vectors
+from tidewatch.llm import context_mixing, html_text, language, line_dedup, mixing, packing, quality, simhash, token_files, vectors
 from tidewatch.llm.tables import read_documents
 from tidewatch.sources.sinks import run_folder
 
@@ -40,6 +40,13 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: log probability under a model of the corpus; a tenth of the documents is held out of it."""
+    docs = read_documents(spark, folder).select("doc_id", "text", F.col("lang").alias("kind"), (_share(10) != 0).alias("learn"))
+    scores = context_mixing.score_texts(docs)
+    return scores.select("doc_id", (_share(10) == 0).alias("held_out"), *scores.columns[1:])
+
+
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines, lines dropped because many documents share them, and a digest of what is left."""
     kept = line_dedup.drop_shared_lines(read_documents(spark, folder))

@@ -99,9 +99,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     with the number of fingerprints, so a task's work does not. Links inside
     a task are thinned to a tree, which keeps what is connected.
     """
-    if not 0 <= max_distance <= 4:
-        raise ValueError("max_distance must be between 0 and 4")
-    reach = -(-max_distance // 2)
+    if max_distance not in (0, 2, 4):
+        raise ValueError("max_distance must be 0, 2 or 4, so that all who meet at a variant are linked")
+    reach = max_distance // 2
     leading = min(max(5, (prints.count() // 1000).bit_length()), 24)
     low = BITS - leading
     masks = [sum(1 << x for x in c) for k in range(reach + 1) for c in combinations(range(leading), k)]
@@ -126,8 +126,8 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
 def group_near_copies(docs: DataFrame, words_in_shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
-    Documents whose fingerprints differ in at most ``max_distance`` bits (up
-    to 4) are linked; ``component_id`` is the smallest ``doc_id`` reachable
+    Documents whose fingerprints differ in at most ``max_distance`` bits (0, 2
+    or 4) are linked; ``component_id`` is the smallest ``doc_id`` reachable
     over links, the document's own included. Texts shorter than a shingle
     are one shingle; null and empty texts share the fingerprint zero and are
     linked like any other. Repeated rows fall into one component. Columns

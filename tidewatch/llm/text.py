@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +32,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
     exactly the words and the lower case meant here.
     """
     return [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``most`` bytes of ``column``, to bound a worker's memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        part = pc.divide(pc.cumulative_sum(pc.cast(sizes, pa.int64())), most).to_numpy()
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)

@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidewatch.llm.tables import running_total
+from tidewatch.llm.text import small_batches
 from tidewatch.llm.tokens import token_encoder
 
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], "u1")
@@ -57,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(end_id + 1, "i8")
-        for batch in batches:
+        for batch in small_batches(batches):
             total[end_id] += batch.num_rows
             for ids in encode(batch.column(0)):
                 found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
@@ -75,18 +77,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ranks = spark.sparkContext.broadcast(rank_of)
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.arrow_udf("struct<n_tokens:bigint,control:binary,data:binary>")
-    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = [np.frombuffer(ids + end, "<u4") for ids in encode(texts)]
-            codes = [encode_ranks(ranks.value[ids]) for ids in rows]
-            yield pa.StructArray.from_arrays(
-                [pa.array(map(len, rows), pa.int64()), pa.array([c for c, _ in codes], pa.binary()), pa.array([d for _, d in codes], pa.binary())],
-                ["n_tokens", "control", "data"],
-            )
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = [np.frombuffer(ids + end, "<u4") for ids in encode(batch.column("text"))]
+            control, data = zip(*(encode_ranks(ranks.value[ids]) for ids in rows))
+            columns = [batch.column("doc_id"), pa.array([len(ids) for ids in rows], pa.int64()), pa.array(control), pa.array(data)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.select("doc_id", coded(F.col("text")).alias("_c")).select("doc_id", "_c.*").write.parquet(f"{folder}/documents")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(coded, "doc_id long, n_tokens long, control binary, data binary").write.parquet(f"{folder}/documents")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +103,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", "n_tokens", decoded("control", "data", "n_tokens").alias("ids"))
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Unsigned CRC-32 of binary values."""
     for values in batches:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tidewatch.llm.tables import worker_cache
 from tidewatch.llm.text import utf8
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 400_000
 
 
 def token_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], list[bytes]]:
@@ -33,27 +33,14 @@ def token_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Arra
         loaded = worker_cache("tokenizers")
         if tokenizer_file not in loaded:
             loaded[tokenizer_file] = Tokenizer.from_str(model.value)
-        out = []
-        for part in _parts(utf8(texts)):
-            words = [text.split() for text in part]
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-            new = list(set(itertools.chain.from_iterable(words)).difference(known))
-            found = loaded[tokenizer_file].encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            out += [b"".join(map(known.__getitem__, ws)) for ws in words]
-        return out
+        words = [text.split() for text in utf8(texts)]
+        if len(known) > MAX_CACHED_WORDS:
+            known.clear()
+        new = list(set(itertools.chain.from_iterable(words)).difference(known))
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            found = loaded[tokenizer_file].encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
     return encode
-
-
-def _parts(texts: list[bytes], most: int = 4_000_000) -> Iterator[list[bytes]]:
-    """The texts in runs of about ``most`` bytes, so that only one run is split into words at a time."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    yield part
