@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accepted time layouts, tried in this order.
-DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"  # dd/MM/yyyy HH:mm:ss
-YEAR_FIRST = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"  # yyyy-MM-dd HH:mm:ss
-ISO_8601 = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"  # dd/MM/yyyy HH:mm:ss
+YEAR_FIRST = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"  # yyyy-MM-dd HH:mm:ss
+ISO_8601 = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-](0\d|1[0-8])(:?[0-5]\d)?)?\z"
 
 # Signed integer text with optional surrounding white space.
-INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
+INTEGER_TEXT = r"^\s*([+-]?\d+)\s*\z"
 
 TIME_FORMATS = ("day_first", "year_first", "iso")
 
@@ -38,7 +38,8 @@ def _parse(t: Column, layout: Column) -> Column:
     The layouts fix every field's width. The date (first ten characters) is
     read with a strict date parser, which does not depend on any time zone
     and rejects impossible dates; hour, minute and second sit at fixed
-    positions and are range-checked. An ISO offset is then subtracted.
+    positions and are range-checked. An ISO offset is then subtracted, and
+    digits beyond microseconds are cut off.
     """
     head = F.substring(t, 1, 10)
     day = F.when(layout == 1, F.try_to_date(head, "dd/MM/yyyy")).otherwise(
@@ -47,8 +48,8 @@ def _parse(t: Column, layout: Column) -> Column:
     hh, mi, ss = _num(t, 12, 2), _num(t, 15, 2), _num(t, 18, 2)
     clock_ok = (hh < 24) & (mi < 60) & (ss < 60)
     secs = F.unix_date(day).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
-    tail = F.substring(t, 20, 64)
-    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}(:?\d{2})?)$", 1)
+    tail = F.substr(t, F.lit(20))
+    zone = F.regexp_extract(tail, r"(Z|[+-]\d{2}(:?\d{2})?)\z", 1)
     digits = F.regexp_replace(zone, "[^0-9]", "")
     zone_s = F.substring(digits, 1, 2).try_cast("int") * 3600 + F.coalesce(
         F.substring(digits, 3, 2).try_cast("int"), F.lit(0)
@@ -81,24 +82,13 @@ def with_report_time(df: DataFrame, text: str, out: str, format_out: str | None
     if format_out:
         stamped = stamped.withColumn(
             format_out,
-            F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing"))
+            F.when(t.isNull() | (t == ""), F.lit("missing"))
             .when(F.col(out).isNull(), F.lit("unreadable"))
             .otherwise(F.element_at(F.array(*[F.lit(f) for f in TIME_FORMATS]), F.col("_lay"))),
         )
     return stamped.drop("_lay")
 
 
-def report_time_format(text: Column | str) -> Column:
-    """Which layout reads the text: day_first, year_first, iso, missing or unreadable."""
-    t = F.col(text) if isinstance(text, str) else text
-    layout = _layout(t)
-    return (
-        F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing"))
-        .when(_parse(t, layout).isNull(), F.lit("unreadable"))
-        .otherwise(F.element_at(F.array(*[F.lit(f) for f in TIME_FORMATS]), layout))
-    )
-
-
 def parse_long(text: Column | str) -> Column:
     """Signed digits (white space around allowed) within BIGINT range, else NULL."""
     t = F.col(text) if isinstance(text, str) else text

@@ -92,8 +92,8 @@ def track_anomaly_scores(clean: DataFrame, min_neighbours: int = 5) -> DataFrame
     # Leave the point itself out of its neighbourhood's statistics.
     own = F.when(F.col("sog").isNotNull(), F.lit(1)).otherwise(F.lit(0))
     n = F.col("_n") - own
-    mean = (F.col("_s") - F.coalesce("sog", F.lit(0.0))) / n
-    var = (F.col("_ss") - F.coalesce(F.col("sog") * F.col("sog"), F.lit(0.0))) / n - mean * mean
+    mean = F.try_divide(F.col("_s") - F.coalesce("sog", F.lit(0.0)), n)
+    var = F.try_divide(F.col("_ss") - F.coalesce(F.col("sog") * F.col("sog"), F.lit(0.0)), n) - mean * mean
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
     z = F.when((n >= min_neighbours) & (sd > 0), (F.col("sog") - mean) / sd)
     mismatch = F.abs(F.col("sog") - F.col("implied_sog"))

@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 def write_single_csv(df: DataFrame, path: str) -> None:
     """One headed CSV part, replacing earlier output; for small, bounded results.
 
+    Text keeps the white space at its edges and times are written in UTC.
     An empty result still gets a file with its header.
     """
     (
         df.coalesce(1).write.mode("overwrite").option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timeZone", "UTC")
         .csv(path)
     )
 
 
 def write_json_document(df: DataFrame, path: str) -> None:
     """Rows as JSON objects in one part file, replacing earlier output."""
-    df.coalesce(1).write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd HH:mm:ss").json(path)
+    df.coalesce(1).write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timeZone", "UTC").json(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), replace_partitions: bool = False) -> None:
