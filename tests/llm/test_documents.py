@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tidewatch.llm.language import UNKNOWN, fit_languages, identify_language
+from tidewatch.llm.language import UNKNOWN, WordRows, fit_languages, identify_language
 from tidewatch.llm.line_dedup import drop_shared_lines
 from tidewatch.llm.mixing import mix_sources
 from tidewatch.llm.quality import QualityRules, judge_documents, measure
@@ -141,7 +141,7 @@ def test_unseen_words_fall_back_to_ngrams(spark):
     rows = [("ungleichheit freiheit einheit", "de"), ("nation station relation", "fr"), (None, "de"), ("text", None)]
     model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
     assert model.languages == ["de", "fr"] and "mehrheit" not in model.tables[0]
-    assert model.predict("mehrheit", {})[0] == "de" and model.predict("ovation", {})[0] == "fr"
+    assert model.predict("mehrheit", WordRows())[0] == "de" and model.predict("ovation", WordRows())[0] == "fr"
 
 
 def test_no_labels_mean_no_language(spark):

@@ -10,6 +10,7 @@ distinct word is scored once, however often the corpus holds it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.tables import worker_cache
 from tidewatch.llm.text import small_batches, utf8
 from tidewatch.sources.sinks import stored
 
@@ -114,8 +116,34 @@ class Letters:
         return cls(value, word, depth, before)
 
 
-def count_contexts(vocabulary: DataFrame) -> list[np.ndarray]:
-    """Per predictor and context slot, how often the training words' next bytes pass each node of a bit tree.
+@dataclass(frozen=True)
+class ContextCounts:
+    """How often each byte followed each context slot in the training words; only what occurred is held."""
+
+    name: str
+    place: np.ndarray
+    slot: np.ndarray
+    n: np.ndarray
+
+    def trees(self) -> list[np.ndarray]:
+        """Per table and slot, the counts at each node of a bit tree over the next byte; built once in a worker."""
+        kept = worker_cache("context trees")
+        if self.name not in kept:
+            kept.clear()
+            kept[self.name] = [self._tree(k, slots) for k, slots in enumerate(CONTEXT_SLOTS)]
+        return kept[self.name]
+
+    def _tree(self, k: int, slots: int) -> np.ndarray:
+        tree, here = np.zeros((slots, 512), "f4"), self.place == k
+        tree[self.slot[here] // 256, 256 + self.slot[here] % 256] = self.n[here]
+        for level in range(7, -1, -1):
+            first = 1 << level
+            tree[:, first : 2 * first] = tree[:, 2 * first : 4 * first : 2] + tree[:, 2 * first + 1 : 4 * first : 2]
+        return tree
+
+
+def count_contexts(vocabulary: DataFrame) -> ContextCounts:
+    """Count what follows each context in the training words.
 
     Bytes are summed up inside each task first; what reaches Spark's driver
     is bounded by the number of slots.
@@ -137,14 +165,7 @@ def count_contexts(vocabulary: DataFrame) -> list[np.ndarray]:
     rows = vocabulary.where("c > 0").select("word", "c").mapInArrow(count, "place long, slot long, n double")
     rows = rows.groupBy("place", "slot").agg(F.sum("n").alias("n")).toArrow()
     place, slot, n = (rows.column(name).to_numpy() for name in ("place", "slot", "n"))
-    trees = []
-    for k, slots in enumerate(CONTEXT_SLOTS):
-        tree = np.zeros((slots, 512), "f4")
-        tree[slot[place == k] // 256, 256 + slot[place == k] % 256] = n[place == k]
-        for node in range(255, 0, -1):
-            tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
-        trees.append(tree)
-    return trees
+    return ContextCounts(uuid.uuid4().hex, place.astype("i1"), slot.astype("i4"), n.astype("f4"))
 
 
 def _starts(letters: Letters, weight: np.ndarray) -> np.ndarray:
@@ -175,7 +196,7 @@ def _starts(letters: Letters, weight: np.ndarray) -> np.ndarray:
 class Mixer:
     """Weights of the guesses by gate, and the table that corrects the mix."""
 
-    trees: list[np.ndarray]
+    counts: ContextCounts
     weights: np.ndarray
     hits: np.ndarray
     tries: np.ndarray
@@ -185,7 +206,7 @@ class Mixer:
         bits = np.unpackbits(letters.value[:, None], axis=1)
         inputs = np.empty((INPUTS, *bits.shape), "f4")
         path = (256 | letters.value.astype("i8"))[:, None] >> np.arange(8, -1, -1)
-        *near, first = self.trees
+        *near, first = self.counts.trees()
         for k, tree in enumerate(near):
             inputs[k] = _stretch(tree[_slots(letters, k)[:, None], path], bits, 0.4)
         starts, early = _starts(letters, weight), letters.depth < PREFIX
@@ -256,9 +277,9 @@ def _same_start_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[lis
         yield ready(len(words))
 
 
-def fit_mixer(sorted_words: DataFrame, trees: list[np.ndarray]) -> Mixer:
+def fit_mixer(sorted_words: DataFrame, contexts: ContextCounts) -> Mixer:
     """Learn the weights online in every task over all training words, and average them by the words seen."""
-    shared = sorted_words.sparkSession.sparkContext.broadcast(trees)
+    shared = sorted_words.sparkSession.sparkContext.broadcast(contexts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer(shared.value, FIRST_WEIGHTS.copy(), np.zeros((GATES, STEPS)), np.zeros((GATES, STEPS)))
@@ -276,7 +297,7 @@ def fit_mixer(sorted_words: DataFrame, trees: list[np.ndarray]) -> Mixer:
         values = np.zeros(GATES * (INPUTS + 1 + 2 * STEPS))
     weights, seen, hits, tries = np.split(values, np.cumsum([GATES * INPUTS, GATES, GATES * STEPS]))
     weights = np.where(seen[:, None] > 0, weights.reshape(GATES, INPUTS) / np.maximum(seen, 1)[:, None], FIRST_WEIGHTS)
-    return Mixer(trees, weights, hits.reshape(GATES, STEPS), tries.reshape(GATES, STEPS))
+    return Mixer(contexts, weights, hits.reshape(GATES, STEPS), tries.reshape(GATES, STEPS))
 
 
 def score_words(sorted_words: DataFrame, mixer: Mixer, shares: np.ndarray) -> DataFrame:

@@ -30,14 +30,13 @@ class LanguageModel:
 
     languages: list[str]
     orders: tuple[int, ...]
-    tables: list[dict[str, np.ndarray]]
-    floor: np.ndarray
+    tables: list[dict[str, tuple[float, ...]]]
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> tuple[float, ...]:
         """Log score of one word in each language.
 
         An unseen word is scored by the longest n-grams that are known, and
-        where a place in the word has none, by shorter ones.
+        where none of a length is, by shorter ones.
         """
         known = self.tables[0].get(word)
         if known is not None:
@@ -46,26 +45,45 @@ class LanguageModel:
         for order, table in zip(self.orders, self.tables[1:]):
             found = [table[g] for g in (text[i : i + order] for i in range(len(text) - order + 1)) if g in table]
             if found:
-                return np.mean(found, axis=0)
-        return self.floor
+                return tuple(sum(scores) / len(found) for scores in zip(*found))
+        return (0.0,) * len(self.languages)
 
-    def predict(self, text: str | None, seen: dict[str, np.ndarray]) -> tuple[str, float]:
+    def predict(self, text: str | None, seen: WordRows) -> tuple[str, float]:
         """The language and its share of the probability; ``und`` and 0 for a text without letters."""
         words = Counter(LETTERS.findall((text or "").lower()))
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(seen) > MAX_CACHED_WORDS:
-            seen.clear()
-        for word in words.keys() - seen.keys():
-            seen[word] = self.word_scores(word)
         counts = np.fromiter(words.values(), float, len(words))
-        total = counts @ np.array([seen[word] for word in words])
+        total = counts @ seen.rows(words, self)
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def _log_frequencies(counts: DataFrame, totals: dict[str, int], languages: list[str], most: int) -> dict[str, np.ndarray]:
+class WordRows:
+    """Scores of the words met so far, as rows of one array."""
+
+    def __init__(self):
+        self.places: dict[str, int] = {}
+        self.scores = np.zeros((0, 0))
+
+    def rows(self, words: Counter, model: LanguageModel) -> np.ndarray:
+        if len(self.places) > MAX_CACHED_WORDS:
+            self.places.clear()
+        new = words.keys() - self.places.keys()
+        first = len(self.places)
+        if first + len(new) > len(self.scores):
+            grown = np.zeros((2 * (first + len(new)), len(model.languages)))
+            if first:
+                grown[:first] = self.scores[:first]
+            self.scores = grown
+        if new:
+            self.scores[first : first + len(new)] = [model.word_scores(word) for word in new]
+            self.places.update(zip(new, range(first, first + len(new))))
+        return self.scores[np.fromiter(map(self.places.__getitem__, words), "i8", len(words))]
+
+
+def _log_frequencies(counts: DataFrame, totals: dict[str, int], languages: list[str], most: int) -> dict[str, tuple[float, ...]]:
     """The ``most`` frequent keys of ``counts`` (key, lang, n) with smoothed log frequencies per language.
 
     The comparison between languages is kept and the common level dropped,
@@ -75,7 +93,7 @@ def _log_frequencies(counts: DataFrame, totals: dict[str, int], languages: list[
     rows = counts.groupBy("key").agg(F.sum("n").alias("n"), *per_language).orderBy(F.desc("n"), "key").limit(most).toArrow()
     found = np.stack([rows.column(f"n{i}").to_numpy() for i in range(len(languages))], axis=1) + 0.5
     logs = np.log(found / np.array([totals[x] + 1.0 for x in languages]))
-    return dict(zip(rows.column("key").to_pylist(), (logs - logs.mean(axis=1, keepdims=True)).astype("f4")))
+    return dict(zip(rows.column("key").to_pylist(), map(tuple, (logs - logs.mean(axis=1, keepdims=True)).tolist())))
 
 
 def fit_languages(
@@ -95,7 +113,7 @@ def fit_languages(
     totals = {row.lang: (row.n, row.words) for row in words.groupBy("lang").agg(F.sum("n").alias("n"), F.count_if(F.lit(True)).alias("words")).collect()}
     languages = sorted(totals)
     if not languages:
-        return LanguageModel([], orders, [{} for _ in range(len(orders) + 1)], np.zeros(0))
+        return LanguageModel([], orders, [{} for _ in range(len(orders) + 1)])
     tables = [_log_frequencies(words, {x: totals[x][0] for x in languages}, languages, max_words)]
     padded = F.concat(F.lit(" "), "key", F.lit(" "))
     for order in orders:
@@ -106,7 +124,7 @@ def fit_languages(
         counted = grams.groupBy("lang", "key").agg(F.count_if(F.lit(True)).alias("n"))
         tables.append(_log_frequencies(counted, {x: totals[x][1] * 6 for x in languages}, languages, max_grams))
     words.unpersist()
-    return LanguageModel(languages, orders, tables, np.zeros(len(languages)))
+    return LanguageModel(languages, orders, tables)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,7 +140,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = worker_cache(f"languages of {run}")
+        seen = worker_cache(f"languages of {run}").setdefault("words", WordRows())
         for texts in batches:
             found = [shared.value.predict(text.as_py(), seen) for text in texts]
             yield pa.StructArray.from_arrays(

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tidewatch.llm.tables import worker_cache
 from tidewatch.llm.text import utf8
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 800_000
 
 
 def token_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], list[bytes]]:
