@@ -79,7 +79,7 @@ def test_a_failing_host_is_rejected_whole(spark):
     good = " ".join(f"word{i}" for i in range(60))
     rows = [(i, good if i % 10 else "too short", "fine") for i in range(400)]
     rows += [(1000 + i, "too short" if i % 10 else good, "spam") for i in range(400)]
-    rows += [(2000, good, None), (2001, None, None), (2002, "", "tiny")]
+    rows += [(2000, good, None), (2001, None, None), (2002, "", "tiny"), (2003, good, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r.doc_id: r.kept for r in judge_documents(docs).collect()}
     assert len(kept) == len(rows)

@@ -100,14 +100,13 @@ def tilts(sizes: DataFrame, sources: DataFrame, max_copies: int, max_steps: int
     return state.select("_key", F.round("tilt", 9).alias("tilt"))
 
 
-def _round_rates(group: pd.DataFrame) -> pd.DataFrame:
+def _round_rates(group: pd.DataFrame, max_copies: int) -> pd.DataFrame:
     """Whole copies per document that keep the running sum of words next to the wanted one."""
     group = group.sort_values(["size", "doc_id", "_row"], ascending=[False, True, True])
     owed, copies = 0.0, []
     for size, rate in zip(group["size"].tolist(), group["_rate"].tolist()):
         owed += rate * size
-        least = math.floor(rate)
-        n = min(max(round(owed / size), least), math.ceil(rate)) if size else round(rate)
+        n = min(max(round(owed / size), 0), max_copies) if size else round(rate)
         owed -= n * size
         copies.append(n)
     return pd.DataFrame({"_row": group["_row"], "copies": copies})
@@ -142,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_cop
     rated = stored(rated.select("_row", "doc_id", "source", "size", "source_size", "target", "_rate", "_group"))
     copies = (
         rated.groupBy("source", "_group")
-        .applyInPandas(_round_rates, "_row long, copies int")
+        .applyInPandas(lambda group: _round_rates(group, max_copies), "_row long, copies int")
         .withColumnRenamed("_row", "_id")
     )
     return rated.join(copies, F.col("_row") == F.col("_id")).select("doc_id", "source", "size", "source_size", "target", "copies")
