@@ -5,6 +5,7 @@ All vessel ids, names and positions below are made up for the tests.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -14,6 +15,10 @@ from tidewatch.config import DEFAULT_SEARCH as S, SearchArea
 from tidewatch.functions.geo import haversine_km, valid_coordinates
 from tidewatch.functions.parsing import parse_double, parse_long, parse_report_time
 from tidewatch.operators import proximity, reports, support, tracks
+from tidewatch.operators.graph import connected_components
+from tidewatch.operators.motion import track_anomaly_scores
+from tidewatch.operators.reports import utc_text
+from tidewatch.sources.csv_reports import read_report_csv
 
 UTC = timezone.utc
 T0 = datetime(2021, 12, 5, 12, 0, 0, tzinfo=UTC)
@@ -212,3 +217,45 @@ def test_planar_box_is_narrower_than_the_circle(spark):
     df = spark.createDataFrame([(55.225, 15.704), (55.225, 14.245)], "latitude double, longitude double")
     got = [(r[0], r[1]) for r in df.select(in_planar_box(S.area), in_area(S.area)).collect()]
     assert got == [(False, True), (True, True)]
+
+
+def test_times_and_numbers_must_match_to_the_end(spark):
+    texts = ["2021-12-02T03:04:05.1234567Z", "2021-12-02 03:04:05\n", "2021-12-02T03:04:05+99:99", "2021-12-02T03:04:05+01:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_micros(parse_report_time("t")).alias("m")).collect()
+    noon = 1638414245_000000
+    assert [r.m for r in rows] == [noon + 123456, None, None, noon - 3600_000000]
+
+
+def test_report_times_are_utc_when_clocks_go_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Copenhagen")
+    try:
+        rows = spark.range(2).select(utc_text(F.timestamp_seconds(1635638400 + F.col("id") * 5400)).alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.t for r in rows] == ["2021-10-31 00:00:00", "2021-10-31 01:30:00"]
+
+
+def test_a_lone_point_has_no_speed_score(spark):
+    point = [(1, 7, datetime(2021, 12, 3), 55.0, 14.0, 12.0, 11.0)]
+    clean = spark.createDataFrame(point, "line_id long, mmsi long, timestamp timestamp, latitude double, longitude double, sog double, implied_sog double")
+    row = track_anomaly_scores(clean).first()
+    assert row.sog_z is None and row.score == 0.2
+
+
+def test_long_chains_are_one_component(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 950)], "a long, b long")
+    labels = {r.id: r.label for r in connected_components(links, "a", "b").collect()}
+    assert labels == {i: 0 for i in range(301)} | {900: 900, 950: 900}
+
+
+def test_csv_keeps_text_width_and_order(spark, scratch_dir):
+    # Made-up reports: a vessel named like a header, edge spaces, empty and missing names, and a column far to the right.
+    wide = ",".join(f"extra{i}" for i in range(40))
+    lines = [f"# Timestamp,MMSI,Name,Latitude,{wide},Longitude"]
+    lines += [f"02/12/2021 03:04:05,{i},{name},55.5,{',' * 39},14.5" for i, name in enumerate(["MMSI", '" X "', '""', ""])]
+    os.makedirs(os.path.join(scratch_dir, "deep", "er"))
+    with open(os.path.join(scratch_dir, "deep", "er", "day.csv"), "w") as file:
+        file.write("\n".join(lines) + "\n")
+    rows = read_report_csv(spark, scratch_dir).orderBy("mmsi").collect()
+    assert [(r.vessel_name, r.longitude) for r in rows] == [("MMSI", "14.5"), (" X ", "14.5"), ("", "14.5"), (None, "14.5")]
