@@ -70,7 +70,7 @@ class WordRows:
     def rows(self, words: Counter, model: LanguageModel) -> np.ndarray:
         if len(self.places) > MAX_CACHED_WORDS:
             self.places.clear()
-        new = words.keys() - self.places.keys()
+        new = [word for word in words if word not in self.places]
         first = len(self.places)
         if first + len(new) > len(self.scores):
             grown = np.zeros((2 * (first + len(new)), len(model.languages)))
