@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 from tidewatch.llm.tables import running_total
 from tidewatch.llm.text import small_batches
 from tidewatch.llm.tokens import token_encoder
+from tidewatch.sources.sinks import stored
 
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], "u1")
 
@@ -51,40 +52,43 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``control`` and ``data``. Null and empty texts are the end id alone.
     Other columns of ``docs`` are not read.
 
-    Texts are encoded twice, once to count and once to write: that costs
-    less than storing all ids in between, as workers remember their words.
+    Texts are encoded once; their ids are stored, then counted and written by rank.
     """
     spark = docs.sparkSession
     encode = token_encoder(spark, tokenizer_file)
+    end = np.array([end_id], "<u4").tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(end_id + 1, "i8")
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            total[end_id] += batch.num_rows
-            for ids in encode(batch.column(0)):
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            ids = [found + end for found in encode(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, "i8")
+        for batch in small_batches(batches, "ids"):
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    tokens = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary"))
+    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # At most one row per entry of the vocabulary.
-    ids = [row.id for row in counts.where("n > 0").orderBy(F.desc("n"), "id").select("id").collect()]
+    ids = [row.id for row in counts.orderBy(F.desc("n"), "id").select("id").collect()]
     spark.createDataFrame(pa.table({"rank": pa.array(range(len(ids)), pa.int64()), "id": pa.array(ids, pa.int64())})).coalesce(1).write.parquet(f"{folder}/ids")
     rank_of = np.zeros(max(ids, default=0) + 1, "u4")
     rank_of[ids] = np.arange(len(ids))
     ranks = spark.sparkContext.broadcast(rank_of)
-    end = np.array([end_id], "<u4").tobytes()
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            rows = [np.frombuffer(ids + end, "<u4") for ids in encode(batch.column("text"))]
+        for batch in small_batches(batches, "ids"):
+            rows = [np.frombuffer(ids, "<u4") for ids in batch.column("ids").to_pylist()]
             control, data = zip(*(encode_ranks(ranks.value[ids]) for ids in rows))
             columns = [batch.column("doc_id"), pa.array([len(ids) for ids in rows], pa.int64()), pa.array(control), pa.array(data)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(coded, "doc_id long, n_tokens long, control binary, data binary").write.parquet(f"{folder}/documents")
 
 
