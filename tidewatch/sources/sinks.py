@@ -83,9 +83,10 @@ def stored(df: DataFrame) -> DataFrame:
 
     Later steps start from the stored rows: they are computed once, survive
     lost executors, and joins on them can split hot keys because nothing is
-    left of the plan that made them.
+    left of the plan that made them. Zstandard keeps them small: they hold
+    the disk until the session ends.
     """
     spark = df.sparkSession
     folder = run_folder(spark)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
