@@ -16,6 +16,7 @@ from tidewatch.llm.text import small_batches
 from tidewatch.llm.tokens import token_encoder
 from tidewatch.sources.sinks import stored
 
+FILE_TOKENS = 50_000_000
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], "u1")
 
 
@@ -52,7 +53,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``control`` and ``data``. Null and empty texts are the end id alone.
     Other columns of ``docs`` are not read.
 
-    Texts are encoded once; their ids are stored, then counted and written by rank.
+    Texts are encoded once; their ids are stored, then counted and coded by
+    rank. Only the codes are shuffled, to files of about ``FILE_TOKENS``
+    tokens that each hold a range of ``doc_id``.
     """
     spark = docs.sparkSession
     encode = token_encoder(spark, tokenizer_file)
@@ -75,21 +78,27 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     tokens = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary"))
     counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # At most one row per entry of the vocabulary.
-    ids = [row.id for row in counts.orderBy(F.desc("n"), "id").select("id").collect()]
+    by_rank = counts.orderBy(F.desc("n"), "id").collect()
+    ids = [row.id for row in by_rank]
     spark.createDataFrame(pa.table({"rank": pa.array(range(len(ids)), pa.int64()), "id": pa.array(ids, pa.int64())})).coalesce(1).write.parquet(f"{folder}/ids")
     rank_of = np.zeros(max(ids, default=0) + 1, "u4")
     rank_of[ids] = np.arange(len(ids))
     ranks = spark.sparkContext.broadcast(rank_of)
 
+    files = max(spark.sparkContext.defaultParallelism, sum(row.n for row in by_rank) // FILE_TOKENS)
+    parts = F.percentile_approx("doc_id", [k / files for k in range(files)], 100 * files)
+    firsts = np.array((tokens.agg(parts.alias("first")).first().first or [])[1:], "i8")
+
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids"):
             rows = [np.frombuffer(ids, "<u4") for ids in batch.column("ids").to_pylist()]
             control, data = zip(*(encode_ranks(ranks.value[ids]) for ids in rows))
-            columns = [batch.column("doc_id"), pa.array([len(ids) for ids in rows], pa.int64()), pa.array(control), pa.array(data)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
+            file = np.searchsorted(firsts, batch.column("doc_id").fill_null(np.iinfo("i8").min).to_numpy(), "right")
+            columns = [batch.column("doc_id"), pa.array([len(ids) for ids in rows], pa.int64()), pa.array(control), pa.array(data), pa.array(file, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data", "file"])
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(coded, "doc_id long, n_tokens long, control binary, data binary").write.parquet(f"{folder}/documents")
+    rows = tokens.mapInArrow(coded, "doc_id long, n_tokens long, control binary, data binary, file int")
+    rows.repartitionById(files, "file").drop("file").sortWithinPartitions("doc_id").write.parquet(f"{folder}/documents")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,5 +125,6 @@ def crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def token_positions(tokens: DataFrame) -> DataFrame:
     """Per document of ``read_token_files``: ``start`` in the whole id stream, ``n_tokens`` and ``ids_crc32``."""
-    digests = tokens.select("doc_id", "n_tokens", crc32("ids").alias("ids_crc32"))
+    # Stored, as sorting into ranges reads its input twice.
+    digests = stored(tokens.select("doc_id", "n_tokens", crc32("ids").alias("ids_crc32")))
     return running_total(digests, "doc_id", "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
