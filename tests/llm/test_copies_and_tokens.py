@@ -19,6 +19,7 @@ from tidewatch.llm.html_text import extract_main_text, main_text
 from tidewatch.llm.packing import best_fit, pack_documents
 from tidewatch.llm.simhash import group_near_copies, near_fingerprints
 from tidewatch.llm.token_files import decode_ranks, encode_ranks, read_token_files, token_positions, write_token_files
+from tidewatch.llm.tokens import WordEncoder
 from tidewatch.llm.vectors import link_vectors
 
 
@@ -194,3 +195,10 @@ def test_pages_keep_their_rows_and_columns(spark):
     rows = [(1, f"<article><p>{ARTICLE}", "mine"), (1, f"<article><p>{ARTICLE}", "mine"), (2, None, None)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
     assert sorted((r.page_id, r.text, r.n_chars) for r in found.collect()) == [(1, ARTICLE, len(ARTICLE))] * 2 + [(2, "", 0)]
+
+
+def test_words_encode_as_their_whole_text(vocabulary):
+    # Made-up words: upper case, apostrophes, marks, special tokens, combining accents, digits.
+    text = "Don't STRASSE's \u00c9T\u00c9. e\u0301t\u00e9!! x<|endoftext|>y <|ENDOFTEXT|> a_b foo_ \u0130X \u00f7\u00d7 caf\u00e9&&& 12ab \u00e4\u0308. \U0001f600a"
+    encoder = WordEncoder(open(vocabulary, encoding="utf-8").read())
+    assert encoder.encode([text.encode(), b""]) == [*encoder.whole([text]), b""]
