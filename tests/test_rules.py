@@ -16,7 +16,7 @@ from tidewatch.functions.geo import haversine_km, valid_coordinates
 from tidewatch.functions.parsing import parse_double, parse_long, parse_report_time
 from tidewatch.operators import proximity, reports, support, tracks
 from tidewatch.operators.graph import connected_components
-from tidewatch.operators.motion import track_anomaly_scores
+from tidewatch.operators.motion import cpa_interpolated, track_anomaly_scores
 from tidewatch.operators.reports import utc_text
 from tidewatch.sources.csv_reports import read_report_csv
 
@@ -259,3 +259,15 @@ def test_csv_keeps_text_width_and_order(spark, scratch_dir):
         file.write("\n".join(lines) + "\n")
     rows = read_report_csv(spark, scratch_dir).orderBy("mmsi").collect()
     assert [(r.vessel_name, r.longitude) for r in rows] == [("MMSI", "14.5"), (" X ", "14.5"), ("", "14.5"), (None, "14.5")]
+
+
+def test_fast_crossings_between_full_minutes_are_found(spark):
+    # Two vessels meet head-on at 76 knots, 1173 m apart at both full minutes; a third passes 2 km off.
+    tracks_of = {219000001: (55.19473, 55.20527, 14.2), 219000002: (55.20527, 55.19473, 14.2), 219000003: (55.2, 55.2, 14.2315)}
+    rows = [
+        dict(mmsi=mmsi, timestamp=T0 + timedelta(minutes=i), latitude=ends[i], longitude=ends[2])
+        for mmsi, ends in tracks_of.items() for i in (0, 1)
+    ]
+    (met,) = cpa_interpolated(typed_rows(spark, rows), S).collect()
+    assert (met.mmsi_a, met.mmsi_b, secs(met.cpa_timestamp)) == (219000001, 219000002, 30)
+    assert met.cpa_distance_m < 0.01

@@ -66,13 +66,15 @@ def _scanner(max_knots: float):
     return scan
 
 
-def iterative_jump_removal(kinematics: DataFrame, max_knots: float = 75.0, chunk_s: int = 3600,
-                           max_rounds: int = 64) -> DataFrame:
+def iterative_jump_removal(kinematics: DataFrame, max_knots: float = 75.0, chunk_s: int = 3600) -> DataFrame:
     """Points kept when each is judged against the last kept point of its vessel.
 
     Input rows are one vessel's deduplicated points (mmsi, timestamp,
     latitude, longitude, line_id). Output: the kept points with
     ``dt_kept`` and ``step_kept_km`` from the previous kept point.
+
+    Every round settles at least one more chunk of each vessel, so the
+    rounds end by themselves.
     """
     spark = kinematics.sparkSession
     checkpoint_root(spark)
@@ -86,7 +88,7 @@ def iterative_jump_removal(kinematics: DataFrame, max_knots: float = 75.0, chunk
     entering = chunks.select("mmsi", "chunk", F.lit(None).cast("long").alias("in_ts"),
                              F.lit(None).cast("double").alias("in_lat"), F.lit(None).cast("double").alias("in_lon"))
     scan = _scanner(max_knots)
-    for _ in range(max_rounds):
+    while True:
         fed = points.join(entering, ["mmsi", "chunk"]).withColumn("in_has", F.col("in_ts").isNotNull())
         result = fed.groupBy("mmsi", "chunk").applyInPandas(scan, KEPT_SCHEMA).checkpoint()
         exits = result.where(F.col("kind") == "exit").select(
@@ -104,8 +106,6 @@ def iterative_jump_removal(kinematics: DataFrame, max_knots: float = 75.0, chunk
         if changed.limit(1).count() == 0:
             break
         entering = proposed
-    else:
-        raise RuntimeError("jump removal did not settle")
     kept = result.where(F.col("kind") == "point")
     return kept.select(
         "line_id", "mmsi", F.timestamp_micros("ts").alias("timestamp"), "latitude", "longitude",

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.config import KM_PER_DEG_LAT, KM_PER_DEG_LON_EQUATOR, EncounterSearch
+from tidewatch.config import KM_PER_DEG_LAT, KM_PER_DEG_LON_EQUATOR, KM_PER_NAUTICAL_MILE, EncounterSearch
 from tidewatch.functions.geo import degree_cell, haversine_km
 from tidewatch.functions.timecols import utc_floor
 from tidewatch.operators.graph import connected_components
@@ -20,11 +20,14 @@ def cpa_interpolated(clean: DataFrame, search: EncounterSearch, radius_m: float
     """Closest point of approach per vessel pair, between linearly interpolated tracks.
 
     Tracks are resampled to full minutes by interpolation (gaps up to
-    ``max_span_s``). Vessel pairs within ``radius_m`` at the same minute
-    are found with the grid join; over the following minute both vessels
-    move linearly in a local flat frame, so the closest moment has a closed
-    form. One row per vessel pair: the closest moment, its distance and
-    place, and how many minutes were compared.
+    ``max_span_s``). Over a minute both vessels move linearly in a local
+    flat frame, so their closest moment has a closed form. It lies at most
+    30 seconds from the middle of the minute, so the grid join looks there
+    for vessels within ``radius_m`` and the way that two vessels at the
+    highest speed of cleaned tracks close in that time: fast crossings are
+    found too. One row per vessel pair that comes within ``radius_m``: the
+    closest moment, its distance and place, and in how many minutes the
+    pair was so close.
     """
     from tidewatch.operators.segments import resampled_tracks
 
@@ -35,15 +38,18 @@ def cpa_interpolated(clean: DataFrame, search: EncounterSearch, radius_m: float
     )
     moving = minutes.join(nxt, ["mmsi", "minute"]).select(
         "mmsi", F.lit(None).cast("string").alias("vessel_name"), F.col("minute").alias("timestamp"),
-        "latitude", "longitude", "sog", F.lit(None).cast("double").alias("cog"), "_nlat", "_nlon",
+        ((F.col("latitude") + F.col("_nlat")) / 2).alias("latitude"), ((F.col("longitude") + F.col("_nlon")) / 2).alias("longitude"),
+        "sog", F.lit(None).cast("double").alias("cog"),
+        F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "_nlat", "_nlon",
     )
-    rules = replace(search.proximity, max_separation_m=radius_m, max_time_gap_s=0)
-    cand = encounter_pairs(moving, search.area, rules, carry=("_nlat", "_nlon"))
+    closing_m = 2 * search.cleaning.max_implied_sog_kn * KM_PER_NAUTICAL_MILE * 1000.0 * 30 / 3600
+    rules = replace(search.proximity, max_separation_m=radius_m + closing_m, max_time_gap_s=0)
+    cand = encounter_pairs(moving, search.area, rules, carry=("_lat", "_lon", "_nlat", "_nlon"))
     kx = KM_PER_DEG_LON_EQUATOR * math.cos(math.radians(search.area.centre_lat)) * 1000.0
     ky = KM_PER_DEG_LAT * 1000.0
     # Relative position (metres) at the minute and one minute later.
-    dx0 = (F.col("lon_b") - F.col("lon_a")) * kx
-    dy0 = (F.col("lat_b") - F.col("lat_a")) * ky
+    dx0 = (F.col("_lon_b") - F.col("_lon_a")) * kx
+    dy0 = (F.col("_lat_b") - F.col("_lat_a")) * ky
     dx1 = (F.col("_nlon_b") - F.col("_nlon_a")) * kx
     dy1 = (F.col("_nlat_b") - F.col("_nlat_a")) * ky
     vx, vy = dx1 - dx0, dy1 - dy0
@@ -51,14 +57,14 @@ def cpa_interpolated(clean: DataFrame, search: EncounterSearch, radius_m: float
     f = F.when(vv > 0, F.least(F.greatest(-(dx0 * vx + dy0 * vy) / vv, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
 
     def at(side: str, lat_or_lon: str) -> Column:
-        now, later = F.col(f"{lat_or_lon}_{side}"), F.col(f"_n{lat_or_lon}_{side}")
+        now, later = F.col(f"_{lat_or_lon}_{side}"), F.col(f"_n{lat_or_lon}_{side}")
         return now + f * (later - now)
 
     closest = cand.select(
         "mmsi_a", "mmsi_b",
         (F.unix_seconds("ts_a") + f * 60.0).alias("t"),
         at("a", "lat").alias("la"), at("a", "lon").alias("oa"), at("b", "lat").alias("lb"), at("b", "lon").alias("ob"),
-    ).withColumn("d", haversine_km("la", "oa", "lb", "ob") * 1000.0)
+    ).withColumn("d", haversine_km("la", "oa", "lb", "ob") * 1000.0).where(F.col("d") <= radius_m)
     best = closest.groupBy("mmsi_a", "mmsi_b").agg(
         F.min(F.struct("d", "t", "la", "oa", "lb", "ob")).alias("b"), F.count(F.lit(1)).alias("minutes_compared")
     )
