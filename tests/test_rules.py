@@ -18,6 +18,7 @@ from tidewatch.operators import proximity, reports, support, tracks
 from tidewatch.operators.graph import connected_components
 from tidewatch.operators.motion import cpa_interpolated, track_anomaly_scores
 from tidewatch.operators.reports import utc_text
+from tidewatch.plans import jobs
 from tidewatch.sources.csv_reports import read_report_csv
 
 UTC = timezone.utc
@@ -271,3 +272,11 @@ def test_fast_crossings_between_full_minutes_are_found(spark):
     (met,) = cpa_interpolated(typed_rows(spark, rows), S).collect()
     assert (met.mmsi_a, met.mmsi_b, secs(met.cpa_timestamp)) == (219000001, 219000002, 30)
     assert met.cpa_distance_m < 0.01
+
+
+def test_anchorages_are_found_anywhere_and_at_any_time(spark, monkeypatch):
+    far = dict(latitude=57.7212, longitude=10.5912, timestamp=datetime(2022, 3, 1, tzinfo=UTC), nav_status="Moored")
+    rows = [dict(far, mmsi=219000001 + i % 2) for i in range(20)] + [dict(far, latitude=91.0, mmsi=219000001 + i % 2) for i in range(20)]
+    monkeypatch.setattr(jobs, "_typed", lambda spark, folder: typed_rows(spark, rows))
+    found = jobs.anchorage_clusters(spark, "").collect()
+    assert [(r.reports, r.vessels, round(r.centre_latitude, 4)) for r in found] == [(20, 2, 57.7212)]

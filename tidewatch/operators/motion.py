@@ -108,7 +108,7 @@ def track_anomaly_scores(clean: DataFrame, min_neighbours: int = 5) -> DataFrame
     return scored.withColumn("score", score)
 
 
-def anchorage_clusters(area_rows: DataFrame, cell_deg: float = 0.005, min_reports: int = 20,
+def anchorage_clusters(positions: DataFrame, cell_deg: float = 0.005, min_reports: int = 20,
                        min_vessels: int = 2, max_sog: float = 0.5) -> DataFrame:
     """Ports and anchorages: connected dense cells of stationary reports.
 
@@ -121,7 +121,7 @@ def anchorage_clusters(area_rows: DataFrame, cell_deg: float = 0.005, min_report
     nav = F.lower(F.coalesce("nav_status", F.lit("")))
     still = nav.contains("anchor") | nav.contains("moored") | (F.col("sog") < max_sog)
     per = int(round(1 / cell_deg))
-    rows = area_rows.where(still).withColumns({
+    rows = positions.where(still).withColumns({
         "cy": F.floor(F.col("latitude") * per).cast("long"), "cx": F.floor(F.col("longitude") * per).cast("long"),
     })
     cells = rows.groupBy("cy", "cx").agg(

@@ -317,7 +317,7 @@ def track_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anchorage_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return motion.anchorage_clusters(tracks.area_extract(_typed(spark, folder), S.area, S.period))
+    return motion.anchorage_clusters(_typed(spark, folder).where(tracks.is_valid()))
 
 
 def track_simplification(spark: SparkSession, folder: str) -> DataFrame:
