@@ -186,6 +186,16 @@ def test_main_text_without_an_article_element():
     assert main_text(page) == f"{ARTICLE}\n\nShort.\n\n{ARTICLE}"
 
 
+@pytest.mark.parametrize("inner", ["<article><p>{}</p></article>", "<main><p>{}</p></main>", "<p>{}</p>"])
+def test_main_text_inside_a_layout_wrapper(inner):
+    # A made-up page: the wrapper's class names a sidebar, the article is in it all the same.
+    furniture = f'<div class="sidebar"><p>{ARTICLE}</p></div><div class="comments"><article><p>{ARTICLE}</p></article></div>'
+    page = f'<div class="cookie-notice">{ARTICLE}</div><div class="content has-sidebar">{inner.format(ARTICLE + " " + ARTICLE)}{furniture}</div>'
+    if "<p>" == inner[:3]:
+        page = page.replace("<article>", "").replace("</article>", "")
+    assert main_text(page) == f"{ARTICLE} {ARTICLE}"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!--", "<script>", "<a href='", "</div></p>", "<nav>only</nav>"])
 def test_pages_without_text(page):
     assert main_text(page) == ""

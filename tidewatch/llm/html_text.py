@@ -60,6 +60,7 @@ class BlockRules:
 class Block:
     in_article: bool
     apart: bool
+    named: frozenset[int] = frozenset()  # enclosing elements whose names speak of something else
     parts: list[str] = field(default_factory=list)
     link_parts: list[str] = field(default_factory=list)
     text: str = ""
@@ -67,8 +68,8 @@ class Block:
 
 def page_blocks(page: str) -> Iterator[Block]:
     """The page's blocks of text in order, with references decoded and white space joined."""
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, inside an article, apart from it
-    in_article = apart = False
+    stack: list[tuple[str, bool, bool, frozenset[int]]] = []  # open elements, each with what held for the text before it
+    in_article, apart, named = False, False, frozenset()
     links, at, block = 0, 0, Block(False, False)
 
     def text_until(end: int) -> None:
@@ -89,22 +90,21 @@ def page_blocks(page: str) -> Iterator[Block]:
             continue
         yield block
         if token["close"]:
-            if any(name == opened for opened, _, _ in stack):
+            if any(name == opened for opened, *_ in stack):
                 while True:
-                    opened, in_article, apart = stack.pop()
+                    opened, in_article, apart, named = stack.pop()
                     if opened == name:
                         break
         elif name not in VOID:
             if name in ("p", "li", "td", "tr", "dd", "dt", "option") and stack and stack[-1][0] == name:
-                _, in_article, apart = stack.pop()
-            stack.append((name, in_article, apart))
+                _, in_article, apart, named = stack.pop()
+            stack.append((name, in_article, apart, named))
             names = " ".join(a or b or c for a, b, c in NAMED.findall(token["attributes"] or ""))
             in_article = in_article or name in ("article", "main")
-            apart = (
-                apart or name in APART or (name == "header" and not in_article) or bool(HIDDEN.search(token["attributes"] or ""))
-                or (name not in ("article", "main", "body", "html") and bool(APART_NAME.search(names)))
-            )
-        links, block = 0, Block(in_article, apart)
+            apart = apart or name in APART or (name == "header" and not in_article) or bool(HIDDEN.search(token["attributes"] or ""))
+            if name not in ("article", "main", "body", "html") and APART_NAME.search(names):
+                named = named | {at}
+        links, block = 0, Block(in_article, apart, named)
     text_until(len(page))
     yield block
 
@@ -129,6 +129,24 @@ def first_pass(block: Block, rules: BlockRules) -> bool | None:
     return None if block.in_article or density >= rules.few_stop_words else False
 
 
+def _layout(blocks: list[Block], rules: BlockRules) -> frozenset[int]:
+    """The named elements that only lay out the page, as they hold the article itself.
+
+    ``<div class="has-sidebar">`` may wrap a whole page. The article is taken
+    to be where fewest names enclose text, and of such places where most of
+    it is; text in an article element goes before other text. All other named
+    elements are taken at their word.
+    """
+    sizes: dict[tuple[bool, bool, frozenset[int]], int] = {}
+    for block in blocks:
+        verdict = first_pass(block, rules)
+        if verdict or (verdict is None and block.in_article):
+            place = (verdict is None, not block.in_article, block.named)
+            sizes[place] = sizes.get(place, 0) + len(block.text)
+    best = min(sizes, key=lambda place: (*place[:2], len(place[2]), -sizes[place]), default=(True, True, frozenset()))
+    return best[2]
+
+
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The article's blocks joined by an empty line; empty if the page has none.
 
@@ -141,6 +159,10 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
         block.text = _clean(block.parts)
         if block.text:
             blocks.append(block)
+    if any(b.named for b in blocks):
+        layout = _layout(blocks, rules)
+        for block in blocks:
+            block.apart = block.apart or not block.named <= layout
     verdicts = [first_pass(b, rules) for b in blocks]
     decided = lambda order: _last_decided(blocks, verdicts, order)
     before, after = decided(range(len(blocks))), decided(range(len(blocks) - 1, -1, -1))
