@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import context_mixing, html_text, language, line_dedup, mixing, packing, quality, simhash, token_files, vectors
+from tidewatch.llm import (
+    context_mixing, html_text, language, line_dedup, manifest, mixing, packing, quality, simhash, token_files, vectors,
+)
 from tidewatch.llm.tables import read_documents
 from tidewatch.sources.sinks import run_folder
 
@@ -79,3 +81,23 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark)
     token_files.write_token_files(read_documents(spark, folder), target, vocabulary())
     return token_files.token_positions(token_files.read_token_files(spark, target))
+
+
+def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its proof in the manifest of all documents, tried on a copy that may have lost its line breaks.
+
+    Every second document (by a hash of its id) is put to the test without
+    its line breaks. ``verified`` tells whether the copy still leads to the root.
+    """
+    docs = read_documents(spark, folder)
+    leaf = lambda text: manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    damaged = F.when((_share(2) == 0) & F.contains("text", F.lit("\n")), leaf(F.translate("text", "\n", "")))
+    target = run_folder(spark)
+    manifest.write_manifest(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), damaged.alias("damaged")), target)
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level.left, level.right)), "")
+    proven = manifest.read_proofs(spark, target).select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.manifest_root(spark, target)).alias("root"),
+        manifest.digest(siblings).alias("proof_sha256"),
+        manifest.folded(F.coalesce("damaged", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
