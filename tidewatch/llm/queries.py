@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import (
-    context_mixing, html_text, language, line_dedup, manifest, mixing, packing, quality, simhash, token_files, vectors,
+    context_mixing, filter_audit, html_text, language, line_dedup, manifest, mixing, packing, quality, simhash, token_files, vectors,
 )
 from tidewatch.llm.tables import read_documents
 from tidewatch.sources.sinks import run_folder
@@ -101,3 +101,8 @@ def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
         manifest.folded(F.coalesce("damaged", "leaf"), F.col("proof")).alias("folded_root"),
     )
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and order of five filters: what each step keeps, removes and finds already gone."""
+    return filter_audit.audit_filters(filter_audit.count_failures(read_documents(spark, folder), read_documents(spark, folder, "labels")))
