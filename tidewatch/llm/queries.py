@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import (
-    context_mixing, filter_audit, html_text, language, line_dedup, manifest, mixing, packing, quality, simhash, token_files, vectors,
+    context_mixing, filter_audit, html_text, language, line_dedup, manifest, mixing, neighbours, packing, quality, simhash,
+    token_files, vectors,
 )
 from tidewatch.llm.tables import read_documents
 from tidewatch.sources.sinks import run_folder
@@ -106,3 +107,9 @@ def record_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Per language and order of five filters: what each step keeps, removes and finds already gone."""
     return filter_audit.audit_filters(filter_audit.count_failures(read_documents(spark, folder), read_documents(spark, folder, "labels")))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    rows = read_documents(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 100 = 0")).withColumnRenamed("distance", "score")
