@@ -23,6 +23,7 @@ from tidewatch.operators import (
     tracks, traffic,
 )
 from tidewatch.plans.encounter_job import encounter_tables, run_encounter_job
+from tidewatch.plans.encounter_refresh import refresh_encounters
 from tidewatch.sources.positions import POSITION_COLUMNS, typed_once
 from tidewatch.sources.positions import typed_positions as type_reports
 from tidewatch.sources.sinks import checkpoint_root
@@ -169,6 +170,10 @@ def all_supported_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return support.all_supported_encounters(pairs, clean, S.support, S.proximity.max_separation_m)
 
 
+def daily_encounter_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_encounters(read_reports(spark, folder), _scratch(spark, "encounter_state"), S)
+
+
 def event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_once(spark, folder)
     pairs = proximity.encounter_pairs(clean, S.area, S.proximity)
