@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import compare
-from tidewatch.operators import audits_sql, proximity_sql, tracks_sql
+from tidewatch.operators import audits_sql, collisions_sql, proximity_sql, tracks_sql
 from tidewatch.plans import jobs
 
 CASES = {
@@ -47,6 +47,8 @@ CASES = {
     "vessel_static_profile": (jobs.vessel_static_profile, audits_sql.VESSEL_STATIC_PROFILE),
     "speed_profile_by_ship_type": (jobs.speed_profile_by_ship_type, audits_sql.SPEED_PROFILE_BY_SHIP_TYPE),
     "vessel_daily_summary": (jobs.vessel_daily_summary, audits_sql.VESSEL_DAILY_SUMMARY),
+    "collision_course_warnings": (jobs.collision_course_warnings, collisions_sql.COLLISION_COURSE_WARNINGS),
+    "collision_aftermath": (jobs.collision_aftermath, collisions_sql.COLLISION_AFTERMATH),
     "encounter_type_matrix": (jobs.encounter_type_matrix, audits_sql.ENCOUNTER_TYPE_MATRIX),
 }
 

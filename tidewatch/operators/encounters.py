@@ -35,8 +35,8 @@ def vessel_pair_closest_approach(pairs: DataFrame) -> DataFrame:
     )
 
 
-def encounter_episodes(pairs: DataFrame, gap_s: int = 600, chunk_s: int = 3600) -> DataFrame:
-    """Runs of a vessel pair's close report pairs, split where events are more than ``gap_s`` apart."""
+def _episodes(pairs: DataFrame, gap_s: int, chunk_s: int) -> DataFrame:
+    """One row per episode, with its closest report pair as ``c``."""
     keys = ["mmsi_a", "mmsi_b"]
     order = ["event_timestamp", "ts_a", "ts_b"]
     seq = add_neighbours(pairs, keys, order, previous={"_prev_event": "event_timestamp"}, chunk_s=chunk_s)
@@ -45,18 +45,29 @@ def encounter_episodes(pairs: DataFrame, gap_s: int = 600, chunk_s: int = 3600)
     seq = running_count(seq, keys, order, "_new", "episode_no", chunk_s)
     closest = F.min(F.struct("separation_m", "time_gap_seconds", "event_timestamp", "ts_a", "ts_b",
                              "event_latitude", "event_longitude"))
-    agg = seq.groupBy(*keys, "episode_no").agg(
+    return seq.groupBy(*keys, F.col("episode_no").cast("int").alias("episode_no")).agg(
         F.min("event_timestamp").alias("start_ts"), F.max("event_timestamp").alias("end_ts"),
         F.count(F.lit(1)).alias("n_pairs"), closest.alias("c"),
     )
-    return agg.select(
-        *keys, F.col("episode_no").cast("int"), "start_ts", "end_ts", "n_pairs",
+
+
+def encounter_episodes(pairs: DataFrame, gap_s: int = 600, chunk_s: int = 3600) -> DataFrame:
+    """Runs of a vessel pair's close report pairs, split where events are more than ``gap_s`` apart."""
+    return _episodes(pairs, gap_s, chunk_s).select(
+        "mmsi_a", "mmsi_b", "episode_no", "start_ts", "end_ts", "n_pairs",
         F.col("c.separation_m").alias("min_separation_m"),
         F.col("c.event_latitude").alias("closest_latitude"),
         F.col("c.event_longitude").alias("closest_longitude"),
     )
 
 
+def episode_moments(pairs: DataFrame, gap_s: int = 600, chunk_s: int = 3600) -> DataFrame:
+    """Each episode's closest moment: the later of the two reports of its closest pair."""
+    return _episodes(pairs, gap_s, chunk_s).select(
+        "mmsi_a", "mmsi_b", "episode_no", F.greatest("c.ts_a", "c.ts_b").alias("closest_ts"), F.col("c.separation_m").alias("min_separation_m")
+    )
+
+
 def nearest_encounter_per_vessel(pairs: DataFrame) -> DataFrame:
     """For each vessel in any pair, its closest other vessel and how many others it met."""
     both = pairs.select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.config import DEFAULT_SEARCH as S
 from tidewatch.operators import (
-    areas, audits, encounters, graph, jumps, learning, motion, proximity, reports, segments, shapes, store, support,
+    areas, audits, collisions, encounters, graph, jumps, learning, motion, proximity, reports, segments, shapes, store, support,
     tracks, traffic,
 )
 from tidewatch.plans.encounter_job import encounter_tables, run_encounter_job
@@ -170,6 +170,17 @@ def all_supported_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return support.all_supported_encounters(pairs, clean, S.support, S.proximity.max_separation_m)
 
 
+def collision_course_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    clean = _clean_once(spark, folder)
+    return collisions.collision_course_warnings(clean, proximity.encounter_pairs(clean, S.area, S.proximity), S)
+
+
+def collision_aftermath(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    episodes = encounters.episode_moments(_pairs(spark, folder)).checkpoint()
+    return collisions.collision_aftermath(episodes, _typed(spark, folder), S.cleaning)
+
+
 def daily_encounter_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_encounters(read_reports(spark, folder), _scratch(spark, "encounter_state"), S)
 
