@@ -47,6 +47,8 @@ CASES = {
     "vessel_static_profile": (jobs.vessel_static_profile, audits_sql.VESSEL_STATIC_PROFILE),
     "speed_profile_by_ship_type": (jobs.speed_profile_by_ship_type, audits_sql.SPEED_PROFILE_BY_SHIP_TYPE),
     "vessel_daily_summary": (jobs.vessel_daily_summary, audits_sql.VESSEL_DAILY_SUMMARY),
+    "encounter_time_series": (jobs.encounter_time_series, audits_sql.ENCOUNTER_TIME_SERIES),
+    "unidentified_report_recovery": (jobs.unidentified_report_recovery, audits_sql.UNIDENTIFIED_REPORT_RECOVERY),
     "collision_course_warnings": (jobs.collision_course_warnings, collisions_sql.COLLISION_COURSE_WARNINGS),
     "collision_aftermath": (jobs.collision_aftermath, collisions_sql.COLLISION_AFTERMATH),
     "encounter_type_matrix": (jobs.encounter_type_matrix, audits_sql.ENCOUNTER_TYPE_MATRIX),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.geo import haversine_km
+from tidewatch.functions.geo import haversine_km, valid_coordinates
 from tidewatch.functions.parsing import is_blank, parse_double, parse_long, with_report_time
 
 # Raw fields checked for unreadable text, in report order, with the name used in reports.
@@ -20,22 +20,52 @@ CHECKED_FIELDS = (
 )
 
 
-def mmsi_validity_audit(raw: DataFrame) -> DataFrame:
-    """Lines and distinct ids per vessel id category: missing, unreadable, wrong length, ship, other station."""
-    typed = parse_long("mmsi")
-    first_digit = F.floor(typed / F.lit(100_000_000))
-    category = (
-        F.when(is_blank("mmsi"), F.lit("missing"))
+def id_category(text: str = "mmsi") -> Column:
+    """What kind of vessel id a raw text is: missing, unreadable, not_nine_digits, ship or other_station."""
+    typed = parse_long(text)
+    return (
+        F.when(is_blank(text), F.lit("missing"))
         .when(typed.isNull(), F.lit("unreadable"))
         .when(~typed.between(100_000_000, 999_999_999), F.lit("not_nine_digits"))
-        .when(first_digit.between(2, 7), F.lit("ship"))
+        .when(F.floor(typed / F.lit(100_000_000)).between(2, 7), F.lit("ship"))
         .otherwise(F.lit("other_station"))
     )
-    return raw.select(category.alias("category"), typed.alias("id")).groupBy("category").agg(
+
+
+def mmsi_validity_audit(raw: DataFrame) -> DataFrame:
+    """Lines and distinct ids per vessel id category: missing, unreadable, wrong length, ship, other station."""
+    return raw.select(id_category().alias("category"), parse_long("mmsi").alias("id")).groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("ids")
     )
 
 
+def unidentified_report_recovery(raw: DataFrame) -> DataFrame:
+    """Every line without a usable ship id, with the ship that its call sign belongs to and whether it adds a position.
+
+    A call sign, without white space at its ends and in upper case, stands
+    for a ship if all ship lines that carry it name one and the same id.
+    ``adds_position`` is true when the line has a time and valid coordinates
+    at which the recovered ship is not known yet. Repeated lines stay repeated.
+    """
+    sign = F.upper(F.regexp_replace("callsign", r"^\s+|\s+$", ""))
+    lines = with_report_time(raw, "timestamp_text", "_time").select(
+        "line_id", "source_file", F.col("mmsi").alias("mmsi_text"), (id_category() == "ship").alias("_ship"), parse_long("mmsi").alias("_mmsi"),
+        F.when(~sign.isin("", "UNKNOWN"), sign).alias("_sign"),
+        "_time", parse_double("latitude").alias("_lat"), parse_double("longitude").alias("_lon"),
+    )
+    # Typed inside a generator, so that later tests do not repeat the parsing.
+    lines = lines.select(F.inline(F.array(F.struct("*"))))
+    placed = F.col("_time").isNotNull() & valid_coordinates("_lat", "_lon")
+    ships = lines.where("_ship")
+    owners = ships.where("_sign is not null").groupBy("_sign").agg(F.min("_mmsi").alias("recovered_mmsi"), F.max("_mmsi").alias("_other"))
+    owners = owners.where("recovered_mmsi = _other").drop("_other")
+    place = ["recovered_mmsi", "_time", "_lat", "_lon"]
+    known = ships.where(placed).select(F.col("_mmsi").alias("recovered_mmsi"), *place[1:]).distinct().withColumn("_known", F.lit(True))
+    found = lines.where("not _ship").join(owners, "_sign", "left").join(known, place, "left")
+    adds = F.col("recovered_mmsi").isNotNull() & placed & F.isnull("_known")
+    return found.select("line_id", "source_file", "mmsi_text", "recovered_mmsi", adds.alias("adds_position"))
+
+
 def timestamp_format_audit(raw: DataFrame) -> DataFrame:
     """Lines per file and time layout (day_first, year_first, iso, missing, unreadable)."""
     labelled = with_report_time(raw.select("source_file", "timestamp_text"), "timestamp_text", "_t", "format")

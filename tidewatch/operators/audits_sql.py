@@ -244,3 +244,27 @@ t AS (SELECT vp.*, coalesce(pa.ship_type, 'Unknown') AS ta, coalesce(pb.ship_typ
 SELECT least(ta, tb) AS type_1, greatest(ta, tb) AS type_2, count(*) AS vessel_pairs,
   sum(n_pairs) AS report_pairs, min(m) AS min_separation_m
 FROM t GROUP BY 1, 2"""
+
+
+ENCOUNTER_TIME_SERIES = f"""WITH episodes AS ({ENCOUNTER_EPISODES}),
+days AS (
+  SELECT mmsi_a, mmsi_b, CAST(start_ts AS DATE) AS day, count(*) AS encounters, CAST(sum(n_pairs) AS BIGINT) AS report_pairs,
+    min(min_separation_m) AS min_separation_m, min(start_ts) AS first_start
+  FROM episodes GROUP BY mmsi_a, mmsi_b, CAST(start_ts AS DATE)
+)
+SELECT *, row_number() OVER w AS meeting_day_no, day - lag(day) OVER w AS days_since_previous
+FROM days WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY day)"""
+
+UNIDENTIFIED_REPORT_RECOVERY = "WITH" + TYPED_CTES + r""",
+lines AS (
+  SELECT t.*, r.source_file, r.mmsi AS mmsi_text, nullif(nullif(upper(regexp_replace(r.callsign, '^\s+|\s+$', '', 'g')), ''), 'UNKNOWN') AS sign,
+    coalesce(t.mmsi BETWEEN 200000000 AND 799999999, false) AS ship
+  FROM typed t JOIN ais_reports r USING (line_id)
+), owners AS (
+  SELECT sign, min(mmsi) AS recovered_mmsi FROM lines WHERE ship AND sign IS NOT NULL GROUP BY sign HAVING count(DISTINCT mmsi) = 1
+)
+SELECT l.line_id, l.source_file, l.mmsi_text, o.recovered_mmsi,
+  coalesce(o.recovered_mmsi IS NOT NULL AND l.timestamp IS NOT NULL AND l.latitude BETWEEN -90 AND 90 AND l.longitude BETWEEN -180 AND 180
+    AND NOT EXISTS (SELECT 1 FROM lines s WHERE s.ship AND s.mmsi = o.recovered_mmsi AND s.timestamp = l.timestamp
+                    AND s.latitude = l.latitude AND s.longitude = l.longitude), false) AS adds_position
+FROM lines l LEFT JOIN owners o ON l.sign = o.sign WHERE NOT l.ship"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.config import EncounterSearch
@@ -61,6 +61,23 @@ def encounter_episodes(pairs: DataFrame, gap_s: int = 600, chunk_s: int = 3600)
     )
 
 
+def encounter_time_series(episodes: DataFrame) -> DataFrame:
+    """Per vessel pair and UTC day on which an episode starts: its encounters, and how long after the day before they met last.
+
+    An episode that runs past midnight belongs to the day of its start.
+    """
+    days = episodes.groupBy("mmsi_a", "mmsi_b", utc_day("start_ts").alias("day")).agg(
+        F.count_if(F.lit(True)).alias("encounters"), F.sum("n_pairs").alias("report_pairs"),
+        F.min("min_separation_m").alias("min_separation_m"), F.min("start_ts").alias("first_start"),
+    )
+    # At most one row a day and pair.
+    pair = Window.partitionBy("mmsi_a", "mmsi_b").orderBy("day")
+    return days.withColumns({
+        "meeting_day_no": F.row_number().over(pair).cast("bigint"),
+        "days_since_previous": F.date_diff("day", F.lag("day").over(pair)).cast("bigint"),
+    })
+
+
 def episode_moments(pairs: DataFrame, gap_s: int = 600, chunk_s: int = 3600) -> DataFrame:
     """Each episode's closest moment: the later of the two reports of its closest pair."""
     return _episodes(pairs, gap_s, chunk_s).select(

@@ -13,6 +13,7 @@ from tidewatch.functions.geo import degree_cell, haversine_km
 from tidewatch.functions.timecols import utc_floor
 from tidewatch.operators.graph import connected_components
 from tidewatch.operators.proximity import encounter_pairs
+from tidewatch.operators.sequence import add_neighbours
 
 
 def cpa_interpolated(clean: DataFrame, search: EncounterSearch, radius_m: float = 1000.0,
@@ -108,15 +109,14 @@ def track_anomaly_scores(clean: DataFrame, min_neighbours: int = 5) -> DataFrame
     return scored.withColumn("score", score)
 
 
-def anchorage_clusters(positions: DataFrame, cell_deg: float = 0.005, min_reports: int = 20,
-                       min_vessels: int = 2, max_sog: float = 0.5) -> DataFrame:
-    """Ports and anchorages: connected dense cells of stationary reports.
+def anchorage_reports(positions: DataFrame, cell_deg: float = 0.005, min_reports: int = 20,
+                      min_vessels: int = 2, max_sog: float = 0.5) -> DataFrame:
+    """Stationary reports in ports and anchorages, each with its ``cluster`` of connected dense cells.
 
     Stationary reports (status anchored or moored, or speed below
     ``max_sog``) are counted per grid cell; cells with enough reports and
     vessels are dense, and touching dense cells (8-neighbourhood) form one
-    cluster, found with connected components. One row per cluster: centre,
-    extent, reports, vessels and dense cells.
+    cluster, found with connected components. Reports elsewhere are left out.
     """
     nav = F.lower(F.coalesce("nav_status", F.lit("")))
     still = nav.contains("anchor") | nav.contains("moored") | (F.col("sog") < max_sog)
@@ -139,11 +139,39 @@ def anchorage_clusters(positions: DataFrame, cell_deg: float = 0.005, min_report
     labelled = cells.join(labels.withColumnRenamed("id", "cell"), "cell", "left").withColumn(
         "cluster", F.coalesce("label", "cell")
     )
-    members = rows.join(labelled.select("cy", "cx", "cluster"), ["cy", "cx"])
-    return members.groupBy("cluster").agg(
+    return rows.join(labelled.select("cy", "cx", "cluster"), ["cy", "cx"])
+
+
+def anchorage_clusters(positions: DataFrame) -> DataFrame:
+    """Ports and anchorages, see :func:`anchorage_reports`: centre, extent, reports, vessels and dense cells of each."""
+    return anchorage_reports(positions).groupBy("cluster").agg(
         F.avg("latitude").alias("centre_latitude"), F.avg("longitude").alias("centre_longitude"),
         F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
         F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"),
         F.count(F.lit(1)).alias("reports"), F.count_distinct("mmsi").alias("vessels"),
         F.count_distinct("cy", "cx").alias("cells"),
     ).withColumnRenamed("cluster", "cluster_id")
+
+
+def port_to_port_voyages(calls: DataFrame, max_sog_kn: float, chunk_s: int = 3600) -> DataFrame:
+    """Voyages between ports and anchorages, from each vessel's stationary reports there (``calls``, with their ``cluster``).
+
+    A vessel sails when two of its consecutive reports, by time and then
+    line, lie in different clusters. Faster changes than ``max_sog_kn`` in a
+    straight line, and changes within no time, are position errors and no
+    voyages. A vessel that leaves and comes back without a call elsewhere
+    makes none. Tracks are cut into chunks of time, so that a ferry with a
+    large share of all reports spreads over many tasks.
+    """
+    earlier = {"_ts": "timestamp", "_cluster": "cluster", "_lat": "latitude", "_lon": "longitude"}
+    calls = calls.select("mmsi", "timestamp", "line_id", "latitude", "longitude", "cluster")
+    moves = add_neighbours(calls, ["mmsi"], ["timestamp", "line_id"], previous=earlier, chunk_s=chunk_s)
+    micros = F.unix_micros("timestamp") - F.unix_micros("_ts")
+    moves = moves.where((F.col("cluster") != F.col("_cluster")) & (micros > 0))
+    moves = moves.withColumn("direct_km", haversine_km("_lat", "_lon", "latitude", "longitude"))
+    knots = F.col("direct_km") / (micros / 3_600_000_000) / KM_PER_NAUTICAL_MILE
+    return moves.where(knots <= max_sog_kn).select(
+        "mmsi", F.col("_ts").alias("departure_ts"), F.col("_cluster").alias("origin_cluster"),
+        F.col("timestamp").alias("arrival_ts"), F.col("cluster").alias("destination_cluster"),
+        F.floor(micros / 1_000_000).cast("bigint").alias("duration_s"), "direct_km",
+    )

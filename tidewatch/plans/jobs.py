@@ -207,6 +207,10 @@ def encounter_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.encounter_episodes(_pairs(spark, folder))
 
 
+def encounter_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.encounter_time_series(encounters.encounter_episodes(_pairs(spark, folder)))
+
+
 def nearest_encounter_per_vessel(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.nearest_encounter_per_vessel(_pairs(spark, folder))
 
@@ -290,6 +294,10 @@ def mmsi_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.mmsi_validity_audit(read_reports(spark, folder))
 
 
+def unidentified_report_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unidentified_report_recovery(read_reports(spark, folder))
+
+
 def timestamp_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.timestamp_format_audit(read_reports(spark, folder))
 
@@ -336,6 +344,11 @@ def anchorage_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return motion.anchorage_clusters(_typed(spark, folder).where(tracks.is_valid()))
 
 
+def port_to_port_voyages(spark: SparkSession, folder: str) -> DataFrame:
+    calls = motion.anchorage_reports(_typed(spark, folder).where(tracks.is_valid()))
+    return motion.port_to_port_voyages(calls, S.cleaning.max_implied_sog_kn, S.layout.chunk_s)
+
+
 def track_simplification(spark: SparkSession, folder: str) -> DataFrame:
     return shapes.track_simplification(_clean(spark, folder))
 
