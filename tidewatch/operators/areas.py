@@ -1,20 +1,27 @@
-"""Many search areas: validating the area table and running the search per area."""
+"""Many search areas: validating the area table, and one search over all of them.
 
-from __future__ import annotations
+Positions are joined with the areas they lie in, however many there are.
+From there on a vessel in an area is a track of its own: its id is the pair
+of area and vessel.
+"""
 
-from dataclasses import replace
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.config import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, EncounterSearch, Period, SearchArea
-from tidewatch.functions.geo import in_area, valid_coordinates
-from tidewatch.operators.proximity import search_candidates
-from tidewatch.operators.support import select_event
-from tidewatch.operators.tracks import clean_tracks, in_period
+from tidewatch.config import EARTH_RADIUS_KM, KM_PER_DEG_LAT, KM_PER_DEG_LON_EQUATOR, KM_PER_NAUTICAL_MILE, EncounterSearch
+from tidewatch.functions.geo import haversine_km
+from tidewatch.functions.timecols import utc_day
+from tidewatch.operators.proximity import PAIR_ORDER, pairs_on_grid
+from tidewatch.operators.support import pair_support
+from tidewatch.operators.tracks import AREA_COLUMNS, deduped_kinematics, is_valid, keep_clean
+from tidewatch.sources.sinks import stored
 
-# Upper bound on the areas one job fans out to; each area adds one branch to the plan.
-MAX_AREAS = 256
+EVENT_COLUMNS = (
+    "candidate_id", "mmsi_a", "mmsi_b", "event_timestamp", "event_latitude", "event_longitude", "time_gap_seconds", "separation_m",
+    "points_a", "before_a", "after_a", "points_b", "before_b", "after_b",
+)
 
 
 def area_problems(areas: DataFrame) -> DataFrame:
@@ -26,8 +33,6 @@ def area_problems(areas: DataFrame) -> DataFrame:
     antimeridian = ~pole & (F.abs("centre_lon") + half_width > 180)
     norm = F.lower(F.regexp_replace("area_name", r"^\s+|\s+$", ""))
     # The area table is configuration of a few rows, so a window over it is cheap.
-    from pyspark.sql import Window
-
     dup = F.count(F.lit(1)).over(Window.partitionBy(norm)) > 1
     problems = F.filter(F.array(
         F.when(F.col("period_end") <= F.col("period_start"), F.lit("bad_period")),
@@ -46,111 +51,75 @@ def area_config_validation(areas: DataFrame) -> DataFrame:
     return area_problems(areas).select("area_id", "radius_km", "valid", "problems")
 
 
-def searchable_areas(areas: DataFrame) -> list[tuple[int, EncounterSearch]]:
-    """Areas whose only problem, if any, is a repeated name, as search parameters.
+def searchable_areas(areas: DataFrame) -> DataFrame:
+    """Areas whose only problem, if any, is a repeated name."""
+    usable = area_problems(areas).where(F.forall("problems", lambda p: p == F.lit("duplicate_name")))
+    return usable.select("area_id", "centre_lat", "centre_lon", "radius_km", "period_start", "period_end")
+
+
+def _degrees_high(radius_km):
+    return F.degrees(radius_km / F.lit(EARTH_RADIUS_KM))
 
-    The area table is configuration, so its usable rows are read on the
-    driver (at most :data:`MAX_AREAS`) to build one plan branch per area.
+
+def positions_in_areas(typed: DataFrame, areas: DataFrame) -> DataFrame:
+    """Valid positions once for each area and period they lie in, repeats kept.
+
+    ``mmsi`` becomes a struct of ``area_id`` and ``mmsi``. ``x_km`` and ``y_km``
+    place the points of one area on a flat map on which nothing is farther
+    apart than on the globe. Areas and positions meet in cells of one degree.
     """
-    usable = area_problems(areas).where(
-        F.forall("problems", lambda p: p == F.lit("duplicate_name"))
-    ).select(
-        "area_id", "centre_lat", "centre_lon", "radius_nm",
-        F.unix_micros("period_start").alias("start"), F.unix_micros("period_end").alias("end"),
-    ).orderBy("area_id").limit(MAX_AREAS + 1).collect()
-    if len(usable) > MAX_AREAS:
-        raise ValueError(f"more than {MAX_AREAS} search areas in one job")
-    from datetime import datetime, timedelta, timezone
-
-    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    out = []
-    for row in usable:
-        search = replace(
-            EncounterSearch(),
-            area=SearchArea.from_nautical_miles(row.centre_lat, row.centre_lon, row.radius_nm),
-            period=Period(epoch + timedelta(microseconds=row.start), epoch + timedelta(microseconds=row.end)),
-        )
-        out.append((row.area_id, search))
-    return out
-
-
-def multi_area_closest_event(typed: DataFrame, areas: DataFrame) -> DataFrame:
+    radius = F.col("radius_km")
+    high = _degrees_high(radius)
+    wide = F.degrees(F.asin(F.sin(radius / EARTH_RADIUS_KM) / F.cos(F.radians("centre_lat"))))
+    cells = lambda centre, half: F.explode(F.sequence(F.floor(F.col(centre) - half - 1e-9), F.floor(F.col(centre) + half + 1e-9)))
+    spread = areas.withColumn("_cy", cells("centre_lat", high)).withColumn("_cx", cells("centre_lon", wide))
+    placed = typed.where(is_valid()).withColumns({"_cy": F.floor("latitude"), "_cx": F.floor("longitude")})
+    in_time = (F.col("timestamp") >= F.col("period_start")) & (F.col("timestamp") < F.col("period_end"))
+    met = placed.join(spread, ["_cy", "_cx"]).where(in_time)
+    met = met.withColumn("distance_to_center_km", haversine_km("latitude", "longitude", "centre_lat", "centre_lon"))
+    narrowest = F.cos(F.radians(F.abs("centre_lat") + high))
+    return met.where(F.col("distance_to_center_km") <= radius).select(
+        *(F.struct("area_id", "mmsi").alias("mmsi") if c == "mmsi" else F.col(c) for c in AREA_COLUMNS),
+        (F.col("longitude") * KM_PER_DEG_LON_EQUATOR * narrowest).alias("x_km"), (F.col("latitude") * KM_PER_DEG_LAT).alias("y_km"),
+    )
+
+
+def multi_area_closest_event(typed: DataFrame, areas: DataFrame, search: EncounterSearch) -> DataFrame:
     """The closest supported encounter of every usable area, one row per area that has one.
 
-    Raw lines are typed once; the rows inside any area's period and box are
-    checkpointed, and every area's search reads only those.
+    The same search as for one area: clean the tracks, rank the closest report
+    pairs, and take the first whose vessels both have enough track around it.
+    ``search`` gives the rules; area and period come from ``areas``.
     """
-    from tidewatch.functions.geo import in_bounding_box
-    from tidewatch.sources.sinks import checkpoint_root
-
-    usable = searchable_areas(areas)
-    if usable:
-        inside_any = F.lit(False)
-        for _, search in usable:
-            inside_any = inside_any | (in_period(search.period) & in_bounding_box(search.area))
-        checkpoint_root(typed.sparkSession)
-        typed = typed.where(inside_any).checkpoint()
-    parts = []
-    for area_id, search in usable:
-        clean = clean_tracks(typed, search)
-        event = select_event(search_candidates(clean, search), clean, search.support)
-        parts.append(event.select(
-            F.lit(area_id).cast("bigint").alias("area_id"), "candidate_id", "mmsi_a", "mmsi_b", "event_timestamp",
-            "event_latitude", "event_longitude", "time_gap_seconds", "separation_m",
-            "points_a", "before_a", "after_a", "points_b", "before_b", "after_b",
-        ))
-    return _union(parts, typed, "area_id bigint, candidate_id int, mmsi_a bigint, mmsi_b bigint, "
-                  "event_timestamp timestamp, event_latitude double, event_longitude double, "
-                  "time_gap_seconds bigint, separation_m double, points_a bigint, before_a bigint, after_a bigint, "
-                  "points_b bigint, before_b bigint, after_b bigint")
-
-
-def area_stage_counts(typed: DataFrame, areas: DataFrame) -> DataFrame:
-    """Rows and vessels at the month, valid, area and moving stages, for every usable area.
-
-    Raw lines are typed once; the rows inside any area's period are
-    checkpointed and every area's counts read only those.
+    inside = positions_in_areas(typed, searchable_areas(areas))
+    clean = stored(keep_clean(deduped_kinematics(inside, search.layout.chunk_s), search.cleaning))
+    # The map's degree is 0.2 % longer than the globe's.
+    pairs = pairs_on_grid(clean.withColumn("area_id", F.col("mmsi.area_id")), F.col("x_km"), F.col("y_km"), 1.003, search.proximity, within="area_id")
+    closest = Window.partitionBy("mmsi_a.area_id").orderBy(*PAIR_ORDER)
+    ranked = stored(pairs.withColumn("candidate_id", F.row_number().over(closest)).where(F.col("candidate_id") <= search.top_k))
+    supported = pair_support(ranked, clean, search.support).where("supported")
+    event = [F.col(c).getField("mmsi").alias(c) if c in ("mmsi_a", "mmsi_b") else F.col(c) for c in EVENT_COLUMNS]
+    return supported.groupBy(F.col("mmsi_a.area_id").alias("area_id")).agg(F.min(F.struct(*event)).alias("event")).select("area_id", "event.*")
+
+
+def area_stage_counts(typed: DataFrame, areas: DataFrame, search: EncounterSearch) -> DataFrame:
+    """Rows and vessels at the month, valid, area and moving stages, for every usable area, zeros included.
+
+    The first two stages depend on the period alone and are counted once for
+    each period in use. Every stage is first summed per vessel.
     """
-    from tidewatch.sources.sinks import checkpoint_root
-
-    usable = searchable_areas(areas)
-    if usable:
-        in_any_period = F.lit(False)
-        for _, search in usable:
-            in_any_period = in_any_period | in_period(search.period)
-        checkpoint_root(typed.sparkSession)
-        typed = typed.where(in_any_period).checkpoint()
-    parts = []
-    for area_id, search in usable:
-        month = in_period(search.period)
-        valid = month & F.col("mmsi").isNotNull() & valid_coordinates()
-        inside = valid & in_area(search.area)
-
-        def vessels(flag: Column) -> Column:
-            return F.count_distinct(F.when(flag, F.col("mmsi")))
-
-        early = typed.agg(
-            F.count_if(month).alias("m_r"), vessels(month).alias("m_v"),
-            F.count_if(valid).alias("v_r"), vessels(valid).alias("v_v"),
-            F.count_if(inside).alias("a_r"), vessels(inside).alias("a_v"),
-        ).select(F.inline(F.array(*[
-            F.struct(F.lit(s).alias("stage"), F.col(f"{p}_r").alias("rows"), F.col(f"{p}_v").alias("vessels"))
-            for s, p in (("month", "m"), ("valid", "v"), ("area", "a"))
-        ])))
-        moving = clean_tracks(typed, search).agg(
-            F.lit("moving").alias("stage"), F.count(F.lit(1)).alias("rows"), F.count_distinct("mmsi").alias("vessels")
-        )
-        parts.append(early.unionByName(moving).select(
-            F.lit(area_id).cast("bigint").alias("area_id"), "stage",
-            F.col("rows").cast("bigint"), F.col("vessels").cast("bigint"),
-        ))
-    return _union(parts, typed, "area_id bigint, stage string, rows bigint, vessels bigint")
-
-
-def _union(parts: list[DataFrame], like: DataFrame, schema: str) -> DataFrame:
-    if not parts:
-        return like.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    usable = stored(searchable_areas(areas))
+    period = ["period_start", "period_end"]
+    days = usable.select(*period).distinct().withColumn("_day", F.explode(F.sequence(utc_day("period_start"), utc_day("period_end"))))
+    in_time = (F.col("timestamp") >= F.col("period_start")) & (F.col("timestamp") < F.col("period_end"))
+    dated = typed.withColumn("_day", utc_day("timestamp")).join(days, "_day").where(in_time)
+    early = dated.groupBy(*period, "mmsi").agg(F.count_if(F.lit(True)).alias("month"), F.count_if(is_valid()).alias("valid"))
+    early = early.select(*period, "mmsi", F.inline(F.array(*(F.struct(F.lit(s).alias("stage"), F.col(s).alias("n")) for s in ("month", "valid")))))
+
+    inside = stored(positions_in_areas(typed, usable))
+    clean = keep_clean(deduped_kinematics(inside, search.layout.chunk_s), search.cleaning)
+    late = [rows.groupBy("mmsi").agg(F.count_if(F.lit(True)).alias("n")).select("mmsi.*", F.lit(s).alias("stage"), "n") for s, rows in (("area", inside), ("moving", clean))]
+    vessels = early.join(usable.select("area_id", *period), period).select("area_id", "mmsi", "stage", "n").unionByName(late[0]).unionByName(late[1])
+    counts = vessels.where("n > 0").groupBy("area_id", "stage").agg(F.sum("n").alias("rows"), F.count("mmsi").alias("vessels"))
+    stages = usable.select("area_id", F.explode(F.array(*map(F.lit, ("month", "valid", "area", "moving")))).alias("stage"))
+    return stages.join(counts, ["area_id", "stage"], "left").fillna(0, ["rows", "vessels"])

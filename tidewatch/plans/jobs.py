@@ -322,11 +322,11 @@ def area_config_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_area_closest_event(spark: SparkSession, folder: str) -> DataFrame:
-    return areas.multi_area_closest_event(_typed(spark, folder), read_table(spark, folder, SEARCH_AREAS))
+    return areas.multi_area_closest_event(_typed(spark, folder), read_table(spark, folder, SEARCH_AREAS), S)
 
 
 def area_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return areas.area_stage_counts(_typed(spark, folder), read_table(spark, folder, SEARCH_AREAS))
+    return areas.area_stage_counts(_typed(spark, folder), read_table(spark, folder, SEARCH_AREAS), S)
 
 
 # Motion analyses
