@@ -19,10 +19,11 @@ from tidewatch.sources.sinks import append_table, checkpoint_root, write_table
 from tidewatch.operators.tracks import in_period
 
 LOG_SCHEMA = "source_file string, attempt int, status string, rows_read bigint, started_at timestamp, finished_at timestamp"
-INGEST_COLUMNS = (
-    "line_id", "source_file", "received_at", "timestamp", "mmsi", "latitude", "longitude", "nav_status",
-    "sog", "cog", "heading", "vessel_name", "ship_type",
+INGEST_SCHEMA = (
+    "line_id bigint, source_file string, received_at timestamp, timestamp timestamp, mmsi bigint, latitude double, longitude double, "
+    "nav_status string, sog double, cog double, heading double, vessel_name string, ship_type string"
 )
+INGEST_COLUMNS = tuple(column.split()[0] for column in INGEST_SCHEMA.split(", "))
 
 
 def ingest_split(raw: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
@@ -47,10 +48,14 @@ def ais_csv_ingest(raw: DataFrame, period: Period) -> DataFrame:
     return typed_with_lineage(raw).where(in_period(period)).select(*INGEST_COLUMNS)
 
 
-def write_ingest(raw: DataFrame, period: Period, table_path: str, quarantine_path: str) -> None:
-    """Write the period's typed rows and the quarantine, replacing the rows of the files loaded."""
-    write_table(ais_csv_ingest(raw, period), table_path, ("source_file",), replace_partitions=True)
-    write_table(unreadable_times(raw), quarantine_path, ("source_file",), replace_partitions=True)
+def write_ingest(raw: DataFrame, period: Period, output: str) -> DataFrame:
+    """Write the period's typed rows to ``positions`` and the quarantine to ``unreadable`` under ``output``; return all rows there.
+
+    Rows of files that are loaded again are replaced, not added.
+    """
+    write_table(ais_csv_ingest(raw, period), f"{output}/positions", ("source_file",), replace_partitions=True)
+    write_table(unreadable_times(raw), f"{output}/unreadable", ("source_file",), replace_partitions=True)
+    return raw.sparkSession.read.schema(INGEST_SCHEMA).parquet(f"{output}/positions").select(*INGEST_COLUMNS)
 
 
 def _literal_time(moment: datetime):
@@ -59,46 +64,46 @@ def _literal_time(moment: datetime):
 
 def pending_files(raw: DataFrame, log: DataFrame) -> DataFrame:
     """Files present in the reports whose latest load attempt is not committed, with their next attempt number."""
-    latest = log.groupBy("source_file").agg(F.max(F.struct("attempt", "status")).alias("_last"))
+    # An attempt has a 'started' entry and, if it succeeded, a 'committed' one.
+    done = F.col("status").eqNullSafe("committed").alias("done")
+    latest = log.groupBy("source_file").agg(F.max(F.struct("attempt", done)).alias("_last"))
     files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read"))
     joined = files.join(latest, "source_file", "left")
-    return joined.where(F.col("_last").isNull() | (F.col("_last.status") != "committed")).select(
+    return joined.where(F.col("_last").isNull() | ~F.col("_last.done")).select(
         "source_file", (F.coalesce(F.col("_last.attempt"), F.lit(0)) + 1).cast("int").alias("attempt"), "rows_read"
     )
 
 
-def incremental_file_load(raw: DataFrame, log: DataFrame, period: Period, table_path: str,
-                          quarantine_path: str, log_path: str) -> DataFrame:
-    """Load every file whose latest attempt is not committed; record the attempts in the log.
+def incremental_file_load(raw: DataFrame, log: DataFrame, period: Period, output: str) -> DataFrame:
+    """Load every file whose latest attempt is not committed; return the log entries of the files loaded.
 
-    A 'started' entry is appended before the write and a 'committed' entry
-    after it succeeds; the returned frame holds the committed entries.
-    Files already committed are never read again. Rerunning after a stop
-    part-way replaces the partial rows of each file.
+    ``output`` holds the tables of :func:`write_ingest` and this job's own
+    ``log``, which goes on where ``log`` ends, so that the next run skips what
+    this one has loaded. A 'started' entry is written before a file is loaded
+    and a 'committed' one after its rows are safe. A run that stopped in
+    between is repeated, and replaces the rows that it had written.
     """
     spark = raw.sparkSession
     checkpoint_root(spark)
-    started_at = datetime.now(timezone.utc)
-    todo = pending_files(raw, log).checkpoint()
-    started = todo.select(
-        "source_file", "attempt", F.lit("started").alias("status"), F.lit(0).cast("bigint").alias("rows_read"),
-        _literal_time(started_at).alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"),
-    )
-    append_table(started, log_path)
-    lines = raw.join(todo.select("source_file"), "source_file", "left_semi")
-    write_ingest(lines, period, table_path, quarantine_path)
-    finished_at = datetime.now(timezone.utc)
-    committed = todo.select(
-        "source_file", "attempt", F.lit("committed").alias("status"), F.col("rows_read").cast("bigint"),
-        _literal_time(started_at).alias("started_at"), _literal_time(finished_at).alias("finished_at"),
-    )
-    append_table(committed, log_path)
-    return spark.read.parquet(log_path).where(
-        (F.col("status") == "committed") & (F.col("started_at") == _literal_time(started_at))
-    )
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(f"{output}/log")
+    own = spark.read.schema(LOG_SCHEMA).parquet(f"{output}/log")
+    started_at = _literal_time(datetime.now(timezone.utc))
+    todo = pending_files(raw, log.select(*own.columns).unionByName(own)).checkpoint()
 
+    def entries(status: str, rows_read, finished_at) -> DataFrame:
+        return todo.select(
+            "source_file", "attempt", F.lit(status).alias("status"), rows_read.cast("bigint").alias("rows_read"),
+            started_at.alias("started_at"), finished_at.cast("timestamp").alias("finished_at"),
+        )
 
-def position_store_upsert(store: DataFrame, raw: DataFrame, loaded_at: datetime) -> DataFrame:
+    append_table(entries("started", F.lit(0), F.lit(None)), f"{output}/log")
+    write_ingest(raw.join(todo.select("source_file"), "source_file", "left_semi"), period, output)
+    committed = entries("committed", F.col("rows_read"), _literal_time(datetime.now(timezone.utc)))
+    append_table(committed, f"{output}/log")
+    return committed
+
+
+def merged_positions(store: DataFrame, raw: DataFrame, loaded_at: datetime) -> DataFrame:
     """The store after merging new valid typed reports, keyed by (mmsi, timestamp).
 
     Among new rows of one key the latest arrival wins, then the larger
@@ -125,11 +130,14 @@ def position_store_upsert(store: DataFrame, raw: DataFrame, loaded_at: datetime)
     )
 
 
-def replace_store(merged: DataFrame, path: str) -> None:
-    """Write the merged store in place of the one it was read from.
+def position_store_upsert(store: str, raw: DataFrame) -> DataFrame:
+    """Merge new reports into the position store at the path ``store``, in place; return the whole store.
 
-    The merge is checkpointed first, so the overwrite no longer reads the
-    files it replaces.
+    The merge is checkpointed first, so the write no longer reads the files
+    that it replaces. Merging the same reports twice changes nothing but ``loaded_at``.
     """
-    checkpoint_root(merged.sparkSession)
-    write_table(merged.checkpoint(), path)
+    spark = raw.sparkSession
+    checkpoint_root(spark)
+    merged = merged_positions(spark.read.parquet(store), raw, datetime.now(timezone.utc)).checkpoint()
+    write_table(merged, store)
+    return spark.read.parquet(store)

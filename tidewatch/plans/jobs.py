@@ -4,15 +4,15 @@ Each function takes a Spark session and the folder holding the tables
 (``ais_reports.parquet`` and, where needed, ``position_store``,
 ``ingest_log`` and ``search_areas``), runs one job with the default
 parameters of the December 2021 search around 55.225 N, 14.245 E, and
-returns its result as a lazy DataFrame. Jobs that write tables write
-them under the session's shared checkpoint folder.
+returns its result as a lazy DataFrame. Jobs that write something take the
+place for it as ``output`` and replace what an earlier run left there. Without
+it they write to a new folder in the cluster's shared folder, which is removed
+when the session ends.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from datetime import datetime, timezone
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tidewatch.plans.encounter_job import encounter_tables, run_encounter_job
 from tidewatch.plans.encounter_refresh import refresh_encounters
 from tidewatch.sources.positions import POSITION_COLUMNS, typed_once
 from tidewatch.sources.positions import typed_positions as type_reports
-from tidewatch.sources.sinks import checkpoint_root
+from tidewatch.sources.sinks import checkpoint_root, run_folder, stored, write_json_document, write_single_csv, write_table
 from tidewatch.sources.tables import INGEST_LOG, POSITION_STORE, SEARCH_AREAS, read_reports, read_table
 
 
@@ -53,8 +53,11 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return proximity.encounter_pairs(_clean(spark, folder), S.area, S.proximity)
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_root(spark), "tidewatch", name, uuid.uuid4().hex)
+def _published(df: DataFrame, output: str | None, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Write a result to ``output`` and return it, worked out once."""
+    rows = stored(df)
+    write(rows, output or run_folder(df.sparkSession))
+    return rows
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,28 +72,25 @@ def typed_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder).select(*POSITION_COLUMNS)
 
 
-def ais_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_reports(spark, folder)
-    table, quarantine = _scratch(spark, "positions"), _scratch(spark, "quarantine")
-    store.write_ingest(raw, S.period, table, quarantine)
-    return spark.read.parquet(table).select(*store.INGEST_COLUMNS)
+def ais_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return store.write_ingest(read_reports(spark, folder), S.period, output or run_folder(spark))
 
 
-def quarantine_bad_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.quarantine_bad_reports(read_reports(spark, folder))
+def quarantine_bad_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    listed = audits.quarantine_bad_reports(read_reports(spark, folder), keep_raw=True)
+    return _published(listed, output, write_table).select("line_id", "source_file", "bad_fields")
 
 
-def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_reports(spark, folder)
+def incremental_file_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     log = read_table(spark, folder, INGEST_LOG)
-    return store.incremental_file_load(
-        raw, log, S.period, _scratch(spark, "positions"), _scratch(spark, "quarantine"), _scratch(spark, "ingest_log")
-    )
+    return store.incremental_file_load(read_reports(spark, folder), log, S.period, output or run_folder(spark))
 
 
-def position_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    current = read_table(spark, folder, POSITION_STORE)
-    return store.position_store_upsert(current, read_reports(spark, folder), datetime.now(timezone.utc))
+def position_store_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The store at ``output`` starts as a copy of the folder's own and is merged in place."""
+    output = output or run_folder(spark)
+    read_table(spark, folder, POSITION_STORE).write.mode("ignore").parquet(output)
+    return store.position_store_upsert(output, read_reports(spark, folder))
 
 
 # Cleaning
@@ -116,8 +116,8 @@ def iterative_jump_removal(spark: SparkSession, folder: str) -> DataFrame:
     return jumps.iterative_jump_removal(tracks.track_kinematics(_typed(spark, folder), S), S.cleaning.max_implied_sog_kn)
 
 
-def cleaning_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.cleaning_rejections(_typed(spark, folder), S)
+def cleaning_rejections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return _published(tracks.cleaning_rejections(_typed(spark, folder), S), output, write_table)
 
 
 def spacetime_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +131,8 @@ def all_encounter_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _pairs(spark, folder)
 
 
-def ranked_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return proximity.search_candidates(_clean(spark, folder), S)
+def ranked_candidates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return _published(proximity.search_candidates(_clean(spark, folder), S), output, write_single_csv)
 
 
 def candidate_support(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,12 +144,12 @@ def closest_supported_event(spark: SparkSession, folder: str) -> DataFrame:
     return encounter_tables(read_reports(spark, folder), S, reuse=True).event
 
 
-def selected_trajectory(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S, reuse=True).trajectory
+def selected_trajectory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return _published(encounter_tables(read_reports(spark, folder), S, reuse=True).trajectory, output, write_single_csv)
 
 
-def event_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return encounter_tables(read_reports(spark, folder), S, reuse=True).summary
+def event_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return _published(encounter_tables(read_reports(spark, folder), S, reuse=True).summary, output, write_json_document)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,8 +160,8 @@ def track_polylines(spark: SparkSession, folder: str) -> DataFrame:
     return encounter_tables(read_reports(spark, folder), S, reuse=True).polylines
 
 
-def closest_encounter_search(spark: SparkSession, folder: str) -> DataFrame:
-    return run_encounter_job(read_reports(spark, folder), _scratch(spark, "encounter_job"), S)
+def closest_encounter_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return run_encounter_job(read_reports(spark, folder), output or run_folder(spark), S)
 
 
 def all_supported_encounters(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +181,8 @@ def collision_aftermath(spark: SparkSession, folder: str) -> DataFrame:
     return collisions.collision_aftermath(episodes, _typed(spark, folder), S.cleaning)
 
 
-def daily_encounter_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_encounters(read_reports(spark, folder), _scratch(spark, "encounter_state"), S)
+def daily_encounter_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return refresh_encounters(read_reports(spark, folder), output or run_folder(spark), S)
 
 
 def event_trajectories(spark: SparkSession, folder: str) -> DataFrame:
