@@ -244,6 +244,15 @@ def test_a_lone_point_has_no_speed_score(spark):
     assert row.sog_z is None and row.score == 0.2
 
 
+def test_speed_scores_among_steady_traffic(spark):
+    # Made-up speeds: all others sail at one speed, one vessel a step of 0.1 knots faster.
+    for base in (10.1, 12.3):
+        rows = [(i, i, datetime(2021, 12, 3), 55.0, 14.0, base + (i == 0) * 0.1, None) for i in range(9)]
+        clean = spark.createDataFrame(rows, "line_id long, mmsi long, timestamp timestamp, latitude double, longitude double, sog double, implied_sog double")
+        scores = {r.line_id: r.sog_z for r in track_anomaly_scores(clean).collect()}
+        assert abs(scores[0] - 1) < 1e-6 and all(-0.2 < scores[i] < 0 for i in range(1, 9))
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 950)], "a long, b long")
     labels = {r.id: r.label for r in connected_components(links, "a", "b").collect()}

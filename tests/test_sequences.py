@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -18,26 +19,50 @@ def _km(a, b, c, d):
     return 2 * 6371.0088 * math.asin(math.sqrt(min(x, 1.0)))
 
 
-def test_iterative_jump_removal_equals_sequential_scan(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    kin = tracks.track_kinematics(jobs._typed(spark, folder), S)
-    # Small chunks so that many vessels cross chunk edges.
-    got = jumps.iterative_jump_removal(kin, 75.0, chunk_s=600)
-    got = sorted((r.line_id, r.dt_kept) for r in got.collect())
-    rows = kin.select("line_id", "mmsi", F.unix_seconds("timestamp").alias("t"), "latitude", "longitude").collect()
-    want = []
+def _sequential_scan(rows) -> list[tuple]:
+    """(line, seconds since the last kept point) of every point kept, vessel by vessel."""
+    kept = []
     for mmsi in sorted({r.mmsi for r in rows}):
         last = None
         for r in sorted((r for r in rows if r.mmsi == mmsi), key=lambda r: (r.t, r.latitude, r.longitude)):
             if last is None:
-                want.append((r.line_id, None))
+                kept.append((r.line_id, None))
                 last = r
                 continue
             dt = r.t - last.t
             if dt > 0 and _km(last.latitude, last.longitude, r.latitude, r.longitude) / (dt / 3600) / 1.852 <= 75:
-                want.append((r.line_id, dt))
+                kept.append((r.line_id, dt))
                 last = r
-    assert got == sorted(want)
+    return sorted(kept)
+
+
+def _seconds(points):
+    return points.select("line_id", "mmsi", F.unix_seconds("timestamp").alias("t"), "latitude", "longitude").collect()
+
+
+def test_iterative_jump_removal_equals_sequential_scan(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    kin = tracks.track_kinematics(jobs._typed(spark, folder), S)
+    # Small chunks so that many vessels cross chunk edges.
+    got = jumps.iterative_jump_removal(kin, 75.0, chunk_s=600)
+    assert sorted((r.line_id, r.dt_kept) for r in got.collect()) == _sequential_scan(_seconds(kin))
+
+
+def test_jumps_between_two_ships_on_one_id(spark):
+    # Made up: two ships 400 km apart report under one id, so the kept one depends on the very first point.
+    start = datetime(2021, 12, 5, tzinfo=timezone.utc)
+    rows = [(i, 7, start + timedelta(seconds=100 * i), 55.0 + 4 * ((i * i) % 3 == 1), 14.0) for i in range(40)] + [(99, 8, start, 55.0, 14.0)]
+    points = spark.createDataFrame(rows, "line_id long, mmsi long, timestamp timestamp, latitude double, longitude double")
+    got = jumps.iterative_jump_removal(points, 75.0, chunk_s=600)
+    assert sorted((r.line_id, r.dt_kept) for r in got.collect()) == _sequential_scan(_seconds(points))
+    assert jumps.iterative_jump_removal(points.where("mmsi = 0"), 75.0).collect() == []
+
+
+def test_no_known_ship_type_gives_no_prediction(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    clean, profiles = jobs._clean(spark, folder), jobs._profiles(spark, folder).withColumn("ship_type", F.lit("Undefined"))
+    rows = learning.ship_type_classifier(clean, profiles).collect()
+    assert rows and {(r.predicted_type, r.confidence) for r in rows} == {(None, None)}
 
 
 def test_simplified_tracks_stay_within_tolerance(spark, data_dir):

@@ -4,9 +4,9 @@ Whether a point is kept depends on the last point kept before it, a
 sequential scan per vessel. To keep every task small even for a vessel with
 a large share of the reports, the scan runs per (vessel, time chunk) with
 ``applyInPandas``, given the state entering the chunk (its last kept
-point). Round 0 assumes each chunk starts afresh; every later round feeds
-each chunk the exit state of the chunk before it from the previous round,
-and the rounds stop when no entering state changes. A chunk whose first
+point). Round 0 assumes each chunk starts afresh; every later round scans
+only the chunks for which the chunk before them has a new exit state, and the
+rounds stop when there are none. A chunk whose first
 point is kept under both states gives the same result, so the chain of
 changes is short and usually settles in two or three rounds. Each round's
 states are checkpointed to cut the lineage.
@@ -40,6 +40,12 @@ def _km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return float(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(min(a, 1.0))))
 
 
+START = "struct<in_ts:bigint,in_lat:double,in_lon:double>"
+JUMP_FREE_SCHEMA = (
+    "line_id bigint, mmsi bigint, timestamp timestamp, latitude double, longitude double, dt_kept bigint, step_kept_km double"
+)
+
+
 def _scanner(max_knots: float):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "latitude", "longitude"], kind="stable")
@@ -73,7 +79,10 @@ def iterative_jump_removal(kinematics: DataFrame, max_knots: float = 75.0, chunk
     latitude, longitude, line_id). Output: the kept points with
     ``dt_kept`` and ``step_kept_km`` from the previous kept point.
 
-    Every round settles at least one more chunk of each vessel, so the
+    Tracks are scanned in chunks of time. A chunk starts from the last kept
+    point before it, which is only known once the chunk before is settled: the
+    first round scans all chunks, and each later one those whose start has
+    changed. Every round settles at least one more chunk of each vessel, so the
     rounds end by themselves.
     """
     spark = kinematics.sparkSession
@@ -82,30 +91,28 @@ def iterative_jump_removal(kinematics: DataFrame, max_knots: float = 75.0, chunk
         "mmsi", "line_id", F.unix_micros("timestamp").alias("ts"), "latitude", "longitude",
         F.floor(F.unix_micros("timestamp") / F.lit(chunk_s * 1_000_000)).cast("long").alias("chunk"),
     ).checkpoint()
+    start = F.lit(None).cast(START).alias("start")
     chunks = points.select("mmsi", "chunk").distinct()
-    chunks = chunks.withColumn("prev_chunk", F.lag("chunk").over(Window.partitionBy("mmsi").orderBy("chunk")))
-    chunks = chunks.checkpoint()
-    entering = chunks.select("mmsi", "chunk", F.lit(None).cast("long").alias("in_ts"),
-                             F.lit(None).cast("double").alias("in_lat"), F.lit(None).cast("double").alias("in_lon"))
+    chunks = chunks.withColumn("prev_chunk", F.lag("chunk").over(Window.partitionBy("mmsi").orderBy("chunk"))).checkpoint()
     scan = _scanner(max_knots)
-    while True:
-        fed = points.join(entering, ["mmsi", "chunk"]).withColumn("in_has", F.col("in_ts").isNotNull())
-        result = fed.groupBy("mmsi", "chunk").applyInPandas(scan, KEPT_SCHEMA).checkpoint()
+    # The start that each chunk was last scanned from, and in which round.
+    starts = open_chunks = chunks.select("mmsi", "chunk", start, F.lit(0).alias("round"))
+    scanned = None
+    while not open_chunks.isEmpty():
+        fed = points.join(open_chunks, ["mmsi", "chunk"]).select("*", "start.*").withColumn("in_has", F.col("in_ts").isNotNull()).drop("start", "round")
+        result = fed.groupBy("mmsi", "chunk").applyInPandas(scan, KEPT_SCHEMA).join(open_chunks.select("mmsi", "chunk", "round"), ["mmsi", "chunk"]).checkpoint()
+        scanned = result if scanned is None else scanned.unionByName(result)
         exits = result.where(F.col("kind") == "exit").select(
-            "mmsi", F.col("chunk").alias("prev_chunk"), F.col("ts").alias("x_ts"),
-            F.col("latitude").alias("x_lat"), F.col("longitude").alias("x_lon"),
-        )
-        proposed = chunks.join(exits, ["mmsi", "prev_chunk"], "left").select(
-            "mmsi", "chunk", F.col("x_ts").alias("in_ts"), F.col("x_lat").alias("in_lat"), F.col("x_lon").alias("in_lon")
-        ).checkpoint()
-        changed = proposed.alias("p").join(entering.alias("e"), ["mmsi", "chunk"]).where(
-            ~F.col("p.in_ts").eqNullSafe(F.col("e.in_ts"))
-            | ~F.col("p.in_lat").eqNullSafe(F.col("e.in_lat"))
-            | ~F.col("p.in_lon").eqNullSafe(F.col("e.in_lon"))
+            "mmsi", F.col("chunk").alias("prev_chunk"), (F.col("round") + 1).alias("round"),
+            F.struct(F.col("ts").alias("in_ts"), F.col("latitude").alias("in_lat"), F.col("longitude").alias("in_lon")).cast(START).alias("start"),
         )
-        if changed.limit(1).count() == 0:
-            break
-        entering = proposed
+        known = starts.select("mmsi", "chunk", F.col("start").alias("known"))
+        open_chunks = chunks.join(exits, ["mmsi", "prev_chunk"]).join(known, ["mmsi", "chunk"])
+        open_chunks = open_chunks.where(~F.col("start").eqNullSafe(F.col("known"))).select("mmsi", "chunk", "start", "round").checkpoint()
+        starts = starts.join(open_chunks, ["mmsi", "chunk"], "left_anti").unionByName(open_chunks).checkpoint()
+    if scanned is None:
+        return kinematics.sparkSession.createDataFrame([], JUMP_FREE_SCHEMA)
+    result = scanned.join(starts.select("mmsi", "chunk", "round"), ["mmsi", "chunk", "round"], "left_semi")
     kept = result.where(F.col("kind") == "point")
     return kept.select(
         "line_id", "mmsi", F.timestamp_micros("ts").alias("timestamp"), "latitude", "longitude",

@@ -77,9 +77,11 @@ def predict_types(model, to_text, vessels: DataFrame) -> DataFrame:
 
 
 def ship_type_classifier(clean: DataFrame, profiles: DataFrame, min_points: int = 10) -> DataFrame:
-    """Predicted ship type and confidence for every vessel without a usable type."""
+    """Predicted ship type and confidence for every vessel without a usable type; NULL if no vessel has one to learn from."""
     feats = vessel_features(clean, profiles)
     train, unknown = labelled_vessels(feats, profiles, min_points)
+    if train.isEmpty():
+        return unknown.select("mmsi", F.lit(None).cast("string").alias("predicted_type"), F.lit(None).cast("double").alias("confidence"))
     model, to_text = train_type_model(train)
     return predict_types(model, to_text, unknown)
 

@@ -79,30 +79,30 @@ def cpa_interpolated(clean: DataFrame, search: EncounterSearch, radius_m: float
     )
 
 
-def track_anomaly_scores(clean: DataFrame, min_neighbours: int = 5) -> DataFrame:
+def track_anomaly_scores(clean: DataFrame, min_neighbours: int = 5, least_spread_kn: float = 0.1) -> DataFrame:
     """How unusual each cleaned point's motion is against traffic in its 0.01 degree cell and hour.
 
     ``sog_z`` is the point's speed against the mean and spread of the other
     points in its cell-hour; ``speed_mismatch_kn`` is the gap between the
     reported speed and the speed implied by the step from the previous
     point. ``score`` is the larger of |sog_z| and mismatch / 5 kn; cells with
-    fewer than ``min_neighbours`` points give no z value.
+    fewer than ``min_neighbours`` other points give no z value. Speeds are
+    reported in steps of ``least_spread_kn``, so no spread counts as smaller.
     """
     keyed = clean.withColumns({
         "cell_lat": degree_cell("latitude", 100), "cell_lon": degree_cell("longitude", 100),
         "hour": utc_floor("timestamp", 3600),
     })
     stats = keyed.groupBy("cell_lat", "cell_lon", "hour").agg(
-        F.count("sog").alias("_n"), F.sum("sog").alias("_s"), F.sum(F.col("sog") * F.col("sog")).alias("_ss")
+        F.count("sog").alias("_n"), F.avg("sog").alias("_mean"), F.var_pop("sog").alias("_var")
     )
     joined = keyed.join(stats, ["cell_lat", "cell_lon", "hour"])
     # Leave the point itself out of its neighbourhood's statistics.
-    own = F.when(F.col("sog").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    n = F.col("_n") - own
-    mean = F.try_divide(F.col("_s") - F.coalesce("sog", F.lit(0.0)), n)
-    var = F.try_divide(F.col("_ss") - F.coalesce(F.col("sog") * F.col("sog"), F.lit(0.0)), n) - mean * mean
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    z = F.when((n >= min_neighbours) & (sd > 0), (F.col("sog") - mean) / sd)
+    others = F.col("_n") - 1
+    mean = F.col("_mean") - F.try_divide(F.col("sog") - F.col("_mean"), others)
+    variance = F.try_divide(F.col("_var") * F.col("_n") - (F.col("sog") - F.col("_mean")) * (F.col("sog") - mean), others)
+    spread = F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.lit(least_spread_kn))
+    z = F.when(others >= min_neighbours, (F.col("sog") - mean) / spread)
     mismatch = F.abs(F.col("sog") - F.col("implied_sog"))
     scored = joined.select("line_id", "mmsi", "timestamp", z.alias("sog_z"), mismatch.alias("speed_mismatch_kn"))
     score = F.greatest(F.abs(F.coalesce("sog_z", F.lit(0.0))), F.coalesce(F.col("speed_mismatch_kn") / 5.0, F.lit(0.0)))
