@@ -212,3 +212,21 @@ def test_words_encode_as_their_whole_text(vocabulary):
     text = "Don't STRASSE's \u00c9T\u00c9. e\u0301t\u00e9!! x<|endoftext|>y <|ENDOFTEXT|> a_b foo_ \u0130X \u00f7\u00d7 caf\u00e9&&& 12ab \u00e4\u0308. \U0001f600a"
     encoder = WordEncoder(open(vocabulary, encoding="utf-8").read())
     assert encoder.encode([text.encode(), b""]) == [*encoder.whole([text]), b""]
+
+
+def test_main_text_keeps_linked_text_between_paragraphs():
+    linked = "<p>Read <a href='r'>the harbour master's report</a> on the night.</p><ul><li><a href='x'>A chart of the harbour</a></li></ul>"
+    more = "<ul><li><a href='1'>Another story</a></li><li><a href='2'>One more story</a></li></ul>"
+    found = main_text(f"<article><p>{ARTICLE}</p>{linked}<p>{ARTICLE}</p>{more}</article>")
+    assert found == f"{ARTICLE}\n\nRead the harbour master's report on the night.\n\nA chart of the harbour\n\n{ARTICLE}"
+
+
+def test_main_text_without_controls():
+    controls = "<button>Copy</button> <select><option>Knots<option>Miles</select><dialog>Sign in to go on reading</dialog>"
+    assert main_text(f"<article><p>{ARTICLE} {controls}<p>{ARTICLE}</p><button>Open <p>{ARTICLE}</p></article>") == "\n\n".join([ARTICLE] * 3)
+
+
+def test_main_text_in_a_language_without_listed_stop_words():
+    story = "Паром вышел из гавани ранним утром, когда над водой ещё стоял туман, и взял курс на остров. " * 3
+    page = f"<div><a href='/'>Главная</a> <a href='/n'>Новости</a></div><div><p>{story}</p><p>Так и было.</p><p>{story}</p></div>"
+    assert main_text(page) == f"{story.strip()}\n\nТак и было.\n\n{story.strip()}"

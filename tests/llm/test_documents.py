@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 
-from tidewatch.llm.language import UNKNOWN, WordRows, fit_languages, identify_language
+from tidewatch.llm.language import UNKNOWN, fit_languages, identify_language
 from tidewatch.llm.line_dedup import drop_shared_lines
 from tidewatch.llm.mixing import mix_sources
 from tidewatch.llm.quality import QualityRules, judge_documents, measure
@@ -133,15 +135,57 @@ def test_languages_of_held_out_documents(spark, labelled):
     held_out = identify_language(labelled.where("doc_id % 4 = 0"), model).select("lang", "lang_pred", "score").collect()
     assert sum(r.lang == r.lang_pred for r in held_out) >= 0.98 * len(held_out)
     assert all(0 <= r.score <= 1 for r in held_out)
-    odd = identify_language(documents(spark, [None, "", "12 + 3", "\n", "the " * 50_000]), model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in odd] == [UNKNOWN] * 4 + ["en"]
+    odd = identify_language(documents(spark, [None, "", "12 + 3", "\n", "½ ² ① Ⅷ", "the " * 50_000]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in odd] == [UNKNOWN] * 5 + ["en"]
+
+
+def predicted_plainly(labelled: list[tuple], texts: list[str | None]) -> list[tuple[str, float]]:
+    words = lambda text: regex.findall(r"\p{L}+", (text or "").lower())
+    counts, grams = defaultdict(Counter), defaultdict(Counter)
+    for text, lang in labelled:
+        if text is not None and lang is not None:
+            counts[lang].update(words(text))
+    cut = lambda word, size: [f" {word} "[i : i + size] for i in range(len(word) + 3 - size)]
+    languages = sorted(lang for lang in counts if counts[lang])
+    for lang in languages:
+        grams[lang].update(g for word in counts[lang] for size in range(1, 6) for g in cut(word, size))
+    logs = lambda table, key, totals: [math.log((table[x][key] + 0.5) / (totals[x] + 1)) for x in languages]
+    tokens, letters = {x: sum(counts[x].values()) for x in languages}, {x: sum(map(len, counts[x])) for x in languages}
+
+    def word_logs(word):
+        if any(counts[x][word] for x in languages):
+            return logs(counts, word, tokens)
+        for size in range(5, 0, -1):
+            known = [logs(grams, g, letters) for g in cut(word, size) if any(grams[x][g] for x in languages)]
+            if known:
+                return [sum(column) / len(known) for column in zip(*known)]
+        return [0.0] * len(languages)
+
+    found = []
+    for text in texts:
+        sums = [sum(column) for column in zip(*map(word_logs, words(text)))]
+        found.append((languages[sums.index(max(sums))], 1 / sum(math.exp(x - max(sums)) for x in sums)) if sums else (UNKNOWN, 0.0))
+    return found
 
 
-def test_unseen_words_fall_back_to_ngrams(spark):
-    rows = [("ungleichheit freiheit einheit", "de"), ("nation station relation", "fr"), (None, "de"), ("text", None)]
-    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
-    assert model.languages == ["de", "fr"] and "mehrheit" not in model.tables[0]
-    assert model.predict("mehrheit", WordRows())[0] == "de" and model.predict("ovation", WordRows())[0] == "fr"
+@pytest.mark.parametrize("words_at_hand", [0, 2, 100_000])
+def test_languages_match_plain_python(spark, words_at_hand):
+    labelled = [
+        ("Ungleichheit, Freiheit; Einheit und Freiheit", "de"), ("nation station relation", "fr"), ("nation station", "fr"), (None, "de"),
+        ("text", None), ("the nation", "en"), ("the nation", "en"), ("", "es"), ("12 ½", "es"),
+    ]
+    texts = ["mehrheit", "ovation", "the mehrheit the", "nation", "NATION nation und", "漢字", "x½y", None, "", "½", "nation", "Einheit " * 9_000]
+    docs = documents(spark, texts).withColumnRenamed("source", "score")
+    found = identify_language(docs, fit_languages(spark.createDataFrame(labelled, "text string, lang string")), words_at_hand).orderBy("doc_id").collect()
+    want = predicted_plainly(labelled, texts)
+    assert [r.lang_pred for r in found] == [lang for lang, _ in want]
+    assert [r.score for r in found] == pytest.approx([score for _, score in want], abs=1e-8)
+    assert [want[0][0], want[1][0]] == ["de", "fr"] and [r.text for r in found] == texts
+
+
+def test_languages_of_an_empty_table(spark):
+    model = fit_languages(spark.createDataFrame([("some text", "en")], "text string, lang string"))
+    assert identify_language(documents(spark, []), model).count() == 0
 
 
 def test_no_labels_mean_no_language(spark):

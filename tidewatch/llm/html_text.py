@@ -19,11 +19,13 @@ STOP_WORDS = frozenset(
     "el los del las y que una por con no su para es al lo como más o pero sus".split()
 )
 # Elements that never hold the article's text, and those that start a new block.
-APART = frozenset("nav footer aside form button select menu dialog figcaption".split())
+APART = frozenset("nav footer aside form menu dialog".split())
 BLOCKS = frozenset(
-    "address article aside blockquote body caption dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 "
-    "header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements inside a line whose text is there to be clicked; one left open ends with its block.
+CONTROLS = frozenset("button select datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in class, id or role that name something other than the article.
 APART_NAME = re.compile(
@@ -47,13 +49,19 @@ SPACES = re.compile(r"\s+")
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Limits of the first pass; lengths in characters, densities as shares."""
+    """Limits of the first pass; lengths in characters, densities as shares.
+
+    A page whose long blocks hold fewer stop words than ``foreign`` is in a
+    language that the list does not cover; there length and links decide.
+    """
 
     short: int = 70
     long: int = 200
     max_link_density: float = 0.2
     few_stop_words: float = 0.15
     many_stop_words: float = 0.25
+    all_links: float = 0.9
+    foreign: float = 0.05
 
 
 @dataclass
@@ -70,10 +78,10 @@ def page_blocks(page: str) -> Iterator[Block]:
     """The page's blocks of text in order, with references decoded and white space joined."""
     stack: list[tuple[str, bool, bool, frozenset[int]]] = []  # open elements, each with what held for the text before it
     in_article, apart, named = False, False, frozenset()
-    links, at, block = 0, 0, Block(False, False)
+    links, control, at, block = 0, "", 0, Block(False, False)
 
     def text_until(end: int) -> None:
-        if end > at:
+        if end > at and not control:
             block.parts.append(page[at:end])
             if links:
                 block.link_parts.append(page[at:end])
@@ -84,7 +92,9 @@ def page_blocks(page: str) -> Iterator[Block]:
         name = (token["name"] or "").lower()
         if name == "a":
             links = 0 if token["close"] else 1
-        if name == "br" or token["raw"]:
+        if name in CONTROLS:
+            control = "" if token["close"] else name
+        if name in CONTROLS or name == "br" or token["raw"]:
             block.parts.append(" ")
         if name not in BLOCKS:
             continue
@@ -96,7 +106,7 @@ def page_blocks(page: str) -> Iterator[Block]:
                     if opened == name:
                         break
         elif name not in VOID:
-            if name in ("p", "li", "td", "tr", "dd", "dt", "option") and stack and stack[-1][0] == name:
+            if name in ("p", "li", "td", "tr", "dd", "dt") and stack and stack[-1][0] == name:
                 _, in_article, apart, named = stack.pop()
             stack.append((name, in_article, apart, named))
             names = " ".join(a or b or c for a, b, c in NAMED.findall(token["attributes"] or ""))
@@ -104,7 +114,7 @@ def page_blocks(page: str) -> Iterator[Block]:
             apart = apart or name in APART or (name == "header" and not in_article) or bool(HIDDEN.search(token["attributes"] or ""))
             if name not in ("article", "main", "body", "html") and APART_NAME.search(names):
                 named = named | {at}
-        links, block = 0, Block(in_article, apart, named)
+        links, control, block = 0, "", Block(in_article, apart, named)
     text_until(len(page))
     yield block
 
@@ -113,23 +123,37 @@ def _clean(parts: list[str]) -> str:
     return SPACES.sub(" ", html.unescape("".join(parts))).strip()
 
 
-def first_pass(block: Block, rules: BlockRules) -> bool | None:
+def _link_density(block: Block) -> float:
+    return len(_clean(block.link_parts)) / max(len(block.text), 1)
+
+
+def _stop_word_density(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def is_foreign(blocks: list[Block], rules: BlockRules) -> bool:
+    """Whether the page's running text is in a language without stop words in the list."""
+    running = [b.text for b in blocks if not b.apart and len(b.text) >= rules.short and _link_density(b) <= rules.max_link_density]
+    return _stop_word_density(" ".join(running)) < rules.foreign
+
+
+def first_pass(block: Block, rules: BlockRules, foreign: bool = False) -> bool | None:
     """True for text, False for boilerplate, None where the block alone does not tell."""
     if block.apart:
         return False
     length = len(block.text)
-    if len(_clean(block.link_parts)) > rules.max_link_density * length:
-        return False if not block.in_article or length < rules.long else None
-    words = WORD.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+    if _link_density(block) > rules.max_link_density:
+        return None if block.in_article else False
     if length < rules.short:
         return None
-    if density >= (rules.few_stop_words if length > rules.long else rules.many_stop_words):
+    density = _stop_word_density(block.text)
+    if foreign or density >= (rules.few_stop_words if length > rules.long else rules.many_stop_words):
         return True
     return None if block.in_article or density >= rules.few_stop_words else False
 
 
-def _layout(blocks: list[Block], rules: BlockRules) -> frozenset[int]:
+def _layout(blocks: list[Block], rules: BlockRules, foreign: bool) -> frozenset[int]:
     """The named elements that only lay out the page, as they hold the article itself.
 
     ``<div class="has-sidebar">`` may wrap a whole page. The article is taken
@@ -139,7 +163,7 @@ def _layout(blocks: list[Block], rules: BlockRules) -> frozenset[int]:
     """
     sizes: dict[tuple[bool, bool, frozenset[int]], int] = {}
     for block in blocks:
-        verdict = first_pass(block, rules)
+        verdict = first_pass(block, rules, foreign)
         if verdict or (verdict is None and block.in_article):
             place = (verdict is None, not block.in_article, block.named)
             sizes[place] = sizes.get(place, 0) + len(block.text)
@@ -152,25 +176,29 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
 
     In the second pass a block without a verdict takes the one that its
     nearest decided neighbours share. Where they differ, or one is missing,
-    blocks inside an article element belong to the text and others do not.
+    blocks inside an article element belong to the text and others do not;
+    blocks that are nothing but links, such as a list of further articles at
+    the end, do not either.
     """
     blocks = []
     for block in page_blocks(page or ""):
         block.text = _clean(block.parts)
         if block.text:
             blocks.append(block)
+    foreign = is_foreign(blocks, rules)
     if any(b.named for b in blocks):
-        layout = _layout(blocks, rules)
+        layout = _layout(blocks, rules, foreign)
         for block in blocks:
             block.apart = block.apart or not block.named <= layout
-    verdicts = [first_pass(b, rules) for b in blocks]
+    verdicts = [first_pass(b, rules, foreign) for b in blocks]
     decided = lambda order: _last_decided(blocks, verdicts, order)
     before, after = decided(range(len(blocks))), decided(range(len(blocks) - 1, -1, -1))
     kept = []
     for i, block in enumerate(blocks):
         verdict = verdicts[i]
         if verdict is None:
-            verdict = before[i] if before[i] == after[i] and before[i] is not None else block.in_article
+            alone = block.in_article and _link_density(block) < rules.all_links
+            verdict = before[i] if before[i] == after[i] and before[i] is not None else alone
         if verdict:
             kept.append(block.text)
     return "\n\n".join(kept)

@@ -2,149 +2,128 @@
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.tables import worker_cache
+from tidewatch.sources.sinks import stored
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
-MAX_CACHED_WORDS = 500_000
+WORD = r"\p{L}+"  # the same rule in Spark and in Python workers
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams, longest first.
+    """Log frequencies of all words and n-grams seen, one per language.
 
-    ``tables[0]`` knows whole words, ``tables[k]`` n-grams of ``orders[k - 1]``
-    characters; every value holds one log frequency per language.
+    ``words`` and ``grams`` have columns ``key``, ``n`` and ``logs``; they are
+    stored tables and never leave Spark as a whole.
     """
 
     languages: list[str]
     orders: tuple[int, ...]
-    tables: list[dict[str, tuple[float, ...]]]
+    words: DataFrame | None = None
+    grams: DataFrame | None = None
 
-    def word_scores(self, word: str) -> tuple[float, ...]:
-        """Log score of one word in each language.
+    def word_logs(self, words: DataFrame) -> DataFrame:
+        """``logs`` of each of the distinct words in column ``key``.
 
-        An unseen word is scored by the longest n-grams that are known, and
-        where none of a length is, by shorter ones.
+        An unseen word takes the mean of its longest known n-grams: shorter
+        ones only count where none of the longer ones is known. Words without
+        any known n-gram are left out.
         """
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
-        text = f" {word} "
-        for order, table in zip(self.orders, self.tables[1:]):
-            found = [table[g] for g in (text[i : i + order] for i in range(len(text) - order + 1)) if g in table]
-            if found:
-                return tuple(sum(scores) / len(found) for scores in zip(*found))
-        return (0.0,) * len(self.languages)
-
-    def predict(self, text: str | None, seen: WordRows) -> tuple[str, float]:
-        """The language and its share of the probability; ``und`` and 0 for a text without letters."""
-        words = Counter(LETTERS.findall((text or "").lower()))
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
-        counts = np.fromiter(words.values(), float, len(words))
-        total = counts @ seen.rows(words, self)
-        odds = np.exp(total - total.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
-
-
-class WordRows:
-    """Scores of the words met so far, as rows of one array."""
-
-    def __init__(self):
-        self.places: dict[str, int] = {}
-        self.scores = np.zeros((0, 0))
-
-    def rows(self, words: Counter, model: LanguageModel) -> np.ndarray:
-        if len(self.places) > MAX_CACHED_WORDS:
-            self.places.clear()
-        new = [word for word in words if word not in self.places]
-        first = len(self.places)
-        if first + len(new) > len(self.scores):
-            grown = np.zeros((2 * (first + len(new)), len(model.languages)))
-            if first:
-                grown[:first] = self.scores[:first]
-            self.scores = grown
-        if new:
-            self.scores[first : first + len(new)] = [model.word_scores(word) for word in new]
-            self.places.update(zip(new, range(first, first + len(new))))
-        return self.scores[np.fromiter(map(self.places.__getitem__, words), "i8", len(words))]
-
-
-def _log_frequencies(counts: DataFrame, totals: dict[str, int], languages: list[str], most: int) -> dict[str, tuple[float, ...]]:
-    """The ``most`` frequent keys of ``counts`` (key, lang, n) with smoothed log frequencies per language.
-
-    The comparison between languages is kept and the common level dropped,
-    so words and n-grams weigh alike.
-    """
-    per_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
-    rows = counts.groupBy("key").agg(F.sum("n").alias("n"), *per_language).orderBy(F.desc("n"), "key").limit(most).toArrow()
-    found = np.stack([rows.column(f"n{i}").to_numpy() for i in range(len(languages))], axis=1) + 0.5
-    logs = np.log(found / np.array([totals[x] + 1.0 for x in languages]))
-    return dict(zip(rows.column("key").to_pylist(), map(tuple, (logs - logs.mean(axis=1, keepdims=True)).tolist())))
+        found = stored(words.join(self.words.select("key", "logs"), "key", "left"))
+        pieces = found.where("logs is null").select(F.col("key").alias("word"), F.explode(_ngrams("key", self.orders)).alias("key"))
+        means = F.array(*[F.avg(F.get("logs", F.lit(i))) for i in range(len(self.languages))])
+        by_order = pieces.join(self.grams, "key").groupBy("word", F.char_length("key").alias("size")).agg(means.alias("logs"))
+        unseen = by_order.groupBy(F.col("word").alias("key")).agg(F.max_by("logs", "size").alias("logs"))
+        return found.where("logs is not null").unionByName(unseen)
+
+
+def _ngrams(word: str, orders: tuple[int, ...]) -> Column:
+    """All n-grams of a word with a space at each end."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    starts = lambda order: F.sequence(F.lit(1), F.char_length(padded) - order + 1)
+    cut = lambda order: F.transform(starts(order), lambda i: F.substring(padded, i, F.lit(order)))
+    return F.flatten(F.array(*[F.when(F.char_length(padded) >= order, cut(order)).otherwise(F.array().cast("array<string>")) for order in orders]))
+
 
+def _log_frequencies(counts: DataFrame, totals: dict[str, int]) -> DataFrame:
+    """Per key of ``counts`` (key, lang, n) its count and its smoothed log frequency in each language."""
+    of = lambda language: F.sum(F.when(F.col("lang") == language, F.col("n")).otherwise(0))
+    logs = [F.ln((of(language) + 0.5) / (total + 1.0)) for language, total in totals.items()]
+    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.array(*logs).alias("logs"))
 
-def fit_languages(
-    labelled: DataFrame, max_words: int = 100_000, max_grams: int = 20_000, orders: tuple[int, ...] = (5, 4, 3, 2, 1)
-) -> LanguageModel:
+
+def fit_languages(labelled: DataFrame, orders: tuple[int, ...] = (5, 4, 3, 2, 1)) -> LanguageModel:
     """Fit on all rows of ``labelled`` (``text``, ``lang``); rows without text or lang are passed over.
 
-    All words of all texts are counted in Spark. The model keeps the
-    ``max_words`` most frequent words and the ``max_grams`` most frequent
-    n-grams of each order, which bounds what is sent to the workers; rarer
-    words are what the n-grams are for. N-grams are counted over distinct
-    words, as unseen words resemble rare words, not frequent ones.
+    Every word and n-gram of every text is counted and kept. N-grams are
+    counted over distinct words, as unseen words resemble rare words, not
+    frequent ones. Repeated rows count as often as they occur. A table
+    without labelled text gives a model that knows no language.
     """
-    letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
+    letters = F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"), F.lit(1))
     tokens = labelled.where("lang is not null and text is not null").select("lang", F.explode(letters).alias("key"))
-    words = tokens.groupBy("lang", "key").agg(F.count_if(F.lit(True)).alias("n")).persist()
-    totals = {row.lang: (row.n, row.words) for row in words.groupBy("lang").agg(F.sum("n").alias("n"), F.count_if(F.lit(True)).alias("words")).collect()}
-    languages = sorted(totals)
-    if not languages:
-        return LanguageModel([], orders, [{} for _ in range(len(orders) + 1)])
-    tables = [_log_frequencies(words, {x: totals[x][0] for x in languages}, languages, max_words)]
-    padded = F.concat(F.lit(" "), "key", F.lit(" "))
-    for order in orders:
-        starts = F.sequence(F.lit(1), F.length(padded) - order + 1)
-        grams = words.where(F.length(padded) >= order).select(
-            "lang", F.explode(F.transform(starts, lambda i: F.substring(padded, i, F.lit(order)))).alias("key")
-        )
-        counted = grams.groupBy("lang", "key").agg(F.count_if(F.lit(True)).alias("n"))
-        tables.append(_log_frequencies(counted, {x: totals[x][1] * 6 for x in languages}, languages, max_grams))
-    words.unpersist()
-    return LanguageModel(languages, orders, tables)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    words = stored(tokens.groupBy("lang", "key").agg(F.count_if(F.lit(True)).alias("n")))
+    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"), F.sum(F.char_length("key")).alias("letters")).orderBy("lang").collect()
+    if not sizes:
+        return LanguageModel([], orders)
+    grams = words.select("lang", F.explode(_ngrams("key", orders)).alias("key"), F.lit(1).alias("n"))
+    return LanguageModel(
+        [row.lang for row in sizes], orders,
+        stored(_log_frequencies(words, {row.lang: row.n for row in sizes})),
+        stored(_log_frequencies(grams, {row.lang: row.letters for row in sizes})),
+    )
+
+
+def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int = 100_000) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of every whole text.
 
     Null texts and texts without a letter get ``und`` and score 0, as does
-    every text if the model knows no language. Columns of ``docs`` with these
-    names are replaced; no other column than ``text`` is read.
+    every text if the model knows no language. Of languages that fit equally
+    well the first by name is taken. Repeated rows get equal results, an empty
+    table stays empty. Columns of ``docs`` with these names are replaced; no
+    other column than ``text`` is read.
+
+    The ``words_at_hand`` most frequent words are summed up where the text
+    is. All other words are looked up with a join, so that number only
+    decides how much is shuffled, not the result.
     """
     docs = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    run = uuid.uuid4().hex
-
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = worker_cache(f"languages of {run}").setdefault("words", WordRows())
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+    frequent = model.words.orderBy(F.desc("n"), "key").limit(words_at_hand).select("key", "logs").toArrow()
+    logs = frequent["logs"].combine_chunks().flatten().to_numpy().reshape(-1, len(model.languages))
+    shared = docs.sparkSession.sparkContext.broadcast(({word: i for i, word in enumerate(frequent["key"].to_pylist())}, logs))
+
+    @F.arrow_udf("struct<sums:array<double>,rest:array<struct<key:string,times:int>>>")
+    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        places, logs = shared.value
+        find = regex.compile(WORD).findall
         for texts in batches:
-            found = [shared.value.predict(text.as_py(), seen) for text in texts]
-            yield pa.StructArray.from_arrays(
-                [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], ["lang_pred", "score"]
-            )
-
-    return docs.withColumn("_found", predict(F.col("text"))).select(*docs.columns, "_found.*")
+            rows = []
+            for text in texts:
+                words = Counter(find((text.as_py() or "").lower()))
+                known = [(places[word], n) for word, n in words.items() if word in places]
+                at, times = np.array(known, "i8").reshape(-1, 2).T
+                rest = [{"key": word, "times": n} for word, n in words.items() if word not in places]
+                rows.append({"sums": (times @ logs[at]).tolist(), "rest": rest} if words else None)
+            yield pa.array(rows, pa.struct({"sums": pa.list_(pa.float64()), "rest": pa.list_(pa.struct({"key": pa.string(), "times": pa.int32()}))}))
+
+    texts = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": summed("text")}))
+    rest = texts.select("_row", F.inline("_found.rest"))
+    weighed = [F.sum(F.col("times") * F.get("logs", F.lit(i))) for i in range(len(model.languages))]
+    looked_up = rest.join(model.word_logs(rest.select("key").distinct()), "key").groupBy("_row").agg(F.array(*weighed).alias("_more"))
+    sums = F.when(F.col("_more").isNull(), F.col("_found.sums")).otherwise(F.zip_with("_found.sums", "_more", lambda a, b: a + b))
+    odds = F.aggregate("_sums", F.lit(0.0), lambda total, x: total + F.exp(x - F.array_max("_sums")))
+    best = F.get(F.lit(model.languages), (F.array_position("_sums", F.array_max("_sums")) - 1).cast("int"))
+    return texts.join(looked_up, "_row", "left").withColumn("_sums", sums).select(
+        *docs.columns, F.coalesce(best, F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce(F.round(1 / odds, 9), F.lit(0.0)).alias("score")
+    )

@@ -23,9 +23,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int =
     least ``min_documents`` documents keeps its lines only in the document
     with the largest ``doc_id``; a document that repeats a line counts once.
 
-    Null and empty texts are one empty line and come back empty. Rows that
-    repeat a ``doc_id`` count as one document and share their dropped
-    positions only if their texts are equal too. Columns of ``docs`` named
+    Null and empty texts are one empty line and come back empty. ``doc_id``
+    is meant to be unique: rows that repeat one count as documents of their
+    own, and keep or lose a line together. Columns of ``docs`` named
     ``n_lines`` or ``n_dropped`` are replaced, others are kept.
 
     Only keys' digests travel: lines are exploded with their position,
