@@ -51,7 +51,7 @@ SPACES = re.compile(r"\s+")
 class BlockRules:
     """Limits of the first pass; lengths in characters, densities as shares.
 
-    A page whose long blocks hold fewer stop words than ``foreign`` is in a
+    A page whose unlinked text holds fewer stop words than ``foreign`` is in a
     language that the list does not cover; there length and links decide.
     """
 
@@ -134,7 +134,7 @@ def _stop_word_density(text: str) -> float:
 
 def is_foreign(blocks: list[Block], rules: BlockRules) -> bool:
     """Whether the page's running text is in a language without stop words in the list."""
-    running = [b.text for b in blocks if not b.apart and len(b.text) >= rules.short and _link_density(b) <= rules.max_link_density]
+    running = [b.text for b in blocks if not b.apart and _link_density(b) <= rules.max_link_density]
     return _stop_word_density(" ".join(running)) < rules.foreign
 
 
