@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +40,19 @@ class LanguageModel:
         any known n-gram are left out.
         """
         found = stored(words.join(self.words.select("key", "logs"), "key", "left"))
-        pieces = found.where("logs is null").select(F.col("key").alias("word"), F.explode(_ngrams("key", self.orders)).alias("key"))
+        pieces = _ngrams(found.where("logs is null").select(F.col("key").alias("word"), "key"), self.orders)
         means = F.array(*[F.avg(F.get("logs", F.lit(i))) for i in range(len(self.languages))])
         by_order = pieces.join(self.grams, "key").groupBy("word", F.char_length("key").alias("size")).agg(means.alias("logs"))
         unseen = by_order.groupBy(F.col("word").alias("key")).agg(F.max_by("logs", "size").alias("logs"))
         return found.where("logs is not null").unionByName(unseen)
 
 
-def _ngrams(word: str, orders: tuple[int, ...]) -> Column:
-    """All n-grams of a word with a space at each end."""
-    padded = F.concat(F.lit(" "), word, F.lit(" "))
-    starts = lambda order: F.sequence(F.lit(1), F.char_length(padded) - order + 1)
-    cut = lambda order: F.transform(starts(order), lambda i: F.substring(padded, i, F.lit(order)))
-    return F.flatten(F.array(*[F.when(F.char_length(padded) >= order, cut(order)).otherwise(F.array().cast("array<string>")) for order in orders]))
+def _ngrams(words: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+    """``words`` with one row per n-gram of ``key``, in its place; words have a space at each end."""
+    padded = words.withColumn("key", F.concat(F.lit(" "), "key", F.lit(" ")))
+    placed = padded.withColumn("_at", F.explode(F.sequence(F.lit(1), F.char_length("key"))))
+    cut = [F.when(F.col("_at") + order <= F.char_length("key") + 1, F.substring("key", F.col("_at"), F.lit(order))) for order in orders]
+    return placed.withColumn("key", F.explode(F.array(*cut))).where("key is not null").drop("_at")
 
 
 def _log_frequencies(counts: DataFrame, totals: dict[str, int]) -> DataFrame:
@@ -75,7 +76,7 @@ def fit_languages(labelled: DataFrame, orders: tuple[int, ...] = (5, 4, 3, 2, 1)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"), F.sum(F.char_length("key")).alias("letters")).orderBy("lang").collect()
     if not sizes:
         return LanguageModel([], orders)
-    grams = words.select("lang", F.explode(_ngrams("key", orders)).alias("key"), F.lit(1).alias("n"))
+    grams = _ngrams(words.select("lang", "key", F.lit(1).alias("n")), orders)
     return LanguageModel(
         [row.lang for row in sizes], orders,
         stored(_log_frequencies(words, {row.lang: row.n for row in sizes})),
@@ -83,7 +84,7 @@ def fit_languages(labelled: DataFrame, orders: tuple[int, ...] = (5, 4, 3, 2, 1)
     )
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int = 100_000) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int = 500_000) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of every whole text.
 
     Null texts and texts without a letter get ``und`` and score 0, as does
@@ -108,14 +109,20 @@ def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int
         places, logs = shared.value
         find = regex.compile(WORD).findall
         for texts in batches:
-            rows = []
+            sums, keys, times, ends = [], [], [], [0]
             for text in texts:
                 words = Counter(find((text.as_py() or "").lower()))
-                known = [(places[word], n) for word, n in words.items() if word in places]
-                at, times = np.array(known, "i8").reshape(-1, 2).T
-                rest = [{"key": word, "times": n} for word, n in words.items() if word not in places]
-                rows.append({"sums": (times @ logs[at]).tolist(), "rest": rest} if words else None)
-            yield pa.array(rows, pa.struct({"sums": pa.list_(pa.float64()), "rest": pa.list_(pa.struct({"key": pa.string(), "times": pa.int32()}))}))
+                at = np.fromiter((places.get(word, -1) for word in words), "i8", len(words))
+                counts = np.fromiter(words.values(), "i4", len(words))
+                known = at >= 0
+                sums.append((counts[known] @ logs[at[known]]).tolist() if words else None)
+                keys += compress(words, ~known)
+                times.append(counts[~known])
+                ends.append(len(keys))
+            rest = pa.StructArray.from_arrays([pa.array(keys, pa.string()), pa.array(np.concatenate([np.zeros(0, "i4"), *times]))], ["key", "times"])
+            yield pa.StructArray.from_arrays(
+                [pa.array(sums, pa.list_(pa.float64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)], ["sums", "rest"]
+            )
 
     texts = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": summed("text")}))
     rest = texts.select("_row", F.inline("_found.rest"))
