@@ -180,7 +180,8 @@ def test_languages_match_plain_python(spark, words_at_hand):
     want = predicted_plainly(labelled, texts)
     assert [r.lang_pred for r in found] == [lang for lang, _ in want]
     assert [r.score for r in found] == pytest.approx([score for _, score in want], abs=1e-8)
-    assert [want[0][0], want[1][0]] == ["de", "fr"] and [r.text for r in found] == texts
+    assert [want[0][0], want[1][0]] == ["de", "fr"]
+    assert list(found[0].asDict()) == ["doc_id", "lang", "n_chars", "lang_pred", "score"]
 
 
 def test_languages_of_an_empty_table(spark):

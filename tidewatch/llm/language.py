@@ -40,11 +40,20 @@ class LanguageModel:
         any known n-gram are left out.
         """
         found = stored(words.join(self.words.select("key", "logs"), "key", "left"))
-        pieces = _ngrams(found.where("logs is null").select(F.col("key").alias("word"), "key"), self.orders)
+        unseen, known = found.where("logs is null").select("key"), found.where("logs is not null")
+        # Most words are settled by n-grams of the first length, so only the others are cut into shorter ones.
+        for orders in (self.orders[:1], self.orders[1:]):
+            means = stored(self._ngram_logs(unseen, orders))
+            known, unseen = known.unionByName(means), unseen.join(means, "key", "left_anti")
+        return known
+
+    def _ngram_logs(self, words: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+        """Mean ``logs`` of each word's known n-grams of the longest of ``orders`` that has any."""
+        pieces = _ngrams(words.select(F.col("key").alias("word"), "key"), orders)
         means = F.array(*[F.avg(F.get("logs", F.lit(i))) for i in range(len(self.languages))])
-        by_order = pieces.join(self.grams, "key").groupBy("word", F.char_length("key").alias("size")).agg(means.alias("logs"))
-        unseen = by_order.groupBy(F.col("word").alias("key")).agg(F.max_by("logs", "size").alias("logs"))
-        return found.where("logs is not null").unionByName(unseen)
+        sizes = self.grams.where(F.char_length("key").isin(*orders)).select("key", "logs")
+        by_order = pieces.join(sizes, "key").groupBy("word", F.char_length("key").alias("size")).agg(means.alias("logs"))
+        return by_order.groupBy(F.col("word").alias("key")).agg(F.max_by("logs", "size").alias("logs"))
 
 
 def _ngrams(words: DataFrame, orders: tuple[int, ...]) -> DataFrame:
@@ -85,21 +94,22 @@ def fit_languages(labelled: DataFrame, orders: tuple[int, ...] = (5, 4, 3, 2, 1)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int = 500_000) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of every whole text in place of the text itself.
 
     Null texts and texts without a letter get ``und`` and score 0, as does
     every text if the model knows no language. Of languages that fit equally
     well the first by name is taken. Repeated rows get equal results, an empty
-    table stays empty. Columns of ``docs`` with these names are replaced; no
-    other column than ``text`` is read.
+    table stays empty. Columns of ``docs`` with these names are replaced, others
+    kept unread. Results are stored on the way, which texts would make large.
 
     The ``words_at_hand`` most frequent words are summed up where the text
     is. All other words are looked up with a join, so that number only
     decides how much is shuffled, not the result.
     """
     docs = docs.drop("lang_pred", "score")
+    kept = [c for c in docs.columns if c != "text"]
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.select(*kept).withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     frequent = model.words.orderBy(F.desc("n"), "key").limit(words_at_hand).select("key", "logs").toArrow()
     logs = frequent["logs"].combine_chunks().flatten().to_numpy().reshape(-1, len(model.languages))
     shared = docs.sparkSession.sparkContext.broadcast(({word: i for i, word in enumerate(frequent["key"].to_pylist())}, logs))
@@ -124,7 +134,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int
                 [pa.array(sums, pa.list_(pa.float64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)], ["sums", "rest"]
             )
 
-    texts = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": summed("text")}))
+    texts = stored(docs.withColumns({"_row": F.monotonically_increasing_id(), "_found": summed("text")}).drop("text"))
     rest = texts.select("_row", F.inline("_found.rest"))
     weighed = [F.sum(F.col("times") * F.get("logs", F.lit(i))) for i in range(len(model.languages))]
     looked_up = rest.join(model.word_logs(rest.select("key").distinct()), "key").groupBy("_row").agg(F.array(*weighed).alias("_more"))
@@ -132,5 +142,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, words_at_hand: int
     odds = F.aggregate("_sums", F.lit(0.0), lambda total, x: total + F.exp(x - F.array_max("_sums")))
     best = F.get(F.lit(model.languages), (F.array_position("_sums", F.array_max("_sums")) - 1).cast("int"))
     return texts.join(looked_up, "_row", "left").withColumn("_sums", sums).select(
-        *docs.columns, F.coalesce(best, F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce(F.round(1 / odds, 9), F.lit(0.0)).alias("score")
+        *kept, F.coalesce(best, F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce(F.round(1 / odds, 9), F.lit(0.0)).alias("score")
     )

@@ -29,7 +29,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: predicted language and its score; a quarter of the documents is held out of the fit."""
     docs = read_documents(spark, folder).withColumn("held_out", _share(4) == 2)
     model = language.fit_languages(docs.where(~F.col("held_out")).select("text", "lang"))
-    return language.identify_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return language.identify_language(docs.select("doc_id", "held_out", "text"), model)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
