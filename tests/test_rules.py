@@ -80,6 +80,22 @@ def test_distances(spark):
     assert got == [111.19508, 20015.114442, 0.077837, 92.529106]
 
 
+def test_distances_of_opposite_and_missing_points(spark):
+    nan = float("nan")
+    opposite = [(lat / 7, lon / 3, -lat / 7, lon / 3 - 180) for lat in range(0, 630, 90) for lon in range(0, 540, 45)]
+    df = spark.createDataFrame([*opposite, (nan, 1.0, 2.0, 3.0), (1.0, 2.0, 3.0, nan), (None, 1.0, 2.0, 3.0)], "a double, b double, c double, d double")
+    *far, nan_1, nan_2, missing = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
+    assert all(abs(km - 20015.114442) < 0.001 for km in far)
+    assert nan_1 != nan_1 and nan_2 != nan_2 and missing is None
+
+
+def test_noise_rules_read_the_measured_step(spark):
+    rows = tracks.clean_tracks(typed_rows(spark, [dict(longitude=14.3)]), S)
+    lines = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    rules = [text for text in lines if "Filter" in text and "step_km" in text]
+    assert rules and not any("ASIN" in text for text in rules)
+
+
 def test_whole_circle_counts(spark):
     # A point 92.53 km due east of the centre lies inside the 92.6 km radius.
     rows = typed_rows(spark, [dict(longitude=15.704)])

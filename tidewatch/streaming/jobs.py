@@ -326,44 +326,45 @@ WINDOW_S = 600
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, reports long, vessels long"
 
 
-def _window_counter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (start,) = key
-    start = int(start)
+def _report_counter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    start, vessel = map(int, key)
+    reports = state.get[0] if state.exists else 0
     if state.hasTimedOut:
-        reports, vessels = state.get
         state.remove()
-        yield pd.DataFrame({"start_s": [start], "reports": [int(reports)], "vessels": [len(vessels)]})
+        yield pd.DataFrame({"start_s": [start], "mmsi": [vessel], "reports": [int(reports)]})
         return
-    reports, vessels = state.get if state.exists else (0, [])
-    seen = set(vessels)
-    for b in batches:
-        reports += len(b)
-        seen.update(int(v) for v in b["mmsi"].unique())
-    state.update((reports, sorted(seen)))
+    state.update((reports + sum(map(len, batches)),))
     state.setTimeoutTimestamp((start + WINDOW_S) * 1000 + HOUR_MS)
 
 
-def area_count_stream(raw_stream: DataFrame, search: EncounterSearch) -> DataFrame:
-    """Reports and distinct vessels per 10-minute window of report time, each window emitted once.
+def vessel_count_stream(raw_stream: DataFrame, search: EncounterSearch) -> DataFrame:
+    """Reports of each vessel per 10-minute window of report time, emitted once.
 
     A window can still grow until the arrival watermark is an hour past
-    its end; then it is final and emitted.
+    its end; then all its vessels are final, and come in the same batch.
+    The state is one number per window and vessel, so a busy window is
+    spread over many tasks.
     """
     typed = typed_feed(raw_stream)
     rows = typed.where(after_watermark(
         on_time() & in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates() & in_area(search.area)
     )).select((F.floor(F.unix_seconds("timestamp") / WINDOW_S) * WINDOW_S).alias("start_s"), "mmsi", "received_at")
-    counted = rows.groupBy("start_s").applyInPandasWithState(
-        _window_counter, "start_s long, reports long, vessels long", "reports long, vessels array<long>", "append",
-        GroupStateTimeout.EventTimeTimeout,
+    return rows.groupBy("start_s", "mmsi").applyInPandasWithState(
+        _report_counter, "start_s long, mmsi long, reports long", "reports long", "append", GroupStateTimeout.EventTimeTimeout
     )
-    return counted.select(
+
+
+def window_totals(vessel_counts: DataFrame) -> DataFrame:
+    """Reports and distinct vessels per window, from one row per window and vessel."""
+    totals = vessel_counts.groupBy("start_s").agg(F.sum("reports").alias("reports"), F.count_if(F.lit(True)).alias("vessels"))
+    return totals.select(
         F.timestamp_seconds("start_s").alias("window_start"),
         F.timestamp_seconds(F.col("start_s") + WINDOW_S).alias("window_end"), "reports", "vessels",
     )
 
 
 def start_area_counts(raw_stream: DataFrame, search: EncounterSearch, table: str, checkpoint: str) -> StreamingQuery:
-    return area_count_stream(raw_stream, search).writeStream.foreachBatch(
-        lambda batch, batch_id: write_batch(batch, table, batch_id)
+    """Live counts of reports and vessels in the area, each window written to ``table`` once it is final."""
+    return vessel_count_stream(raw_stream, search).writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(window_totals(batch), table, batch_id)
     ).option("checkpointLocation", checkpoint).start()
