@@ -102,11 +102,15 @@ def test_best_fit_takes_the_tightest_window(lengths):
 
 
 @settings(max_examples=60)
-@given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=50))
-def test_rank_codes_round_trip(ranks):
-    control, data = encode_ranks(np.array(ranks, "u4"))
-    assert len(control) == -(-len(ranks) // 4)
-    assert decode_ranks(control, data, len(ranks)).tolist() == ranks
+@given(st.lists(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=50), max_size=6))
+def test_rank_codes_round_trip(documents):
+    together = [rank for ranks in documents for rank in ranks]
+    sizes = np.array([len(ranks) for ranks in documents], "i8")
+    control, data = (column.to_pylist() for column in encode_ranks(np.array(together, "u4"), sizes))
+    assert [len(c) for c in control] == [-(-len(ranks) // 4) for ranks in documents]
+    assert decode_ranks(b"".join(control), b"".join(data), sizes).tolist() == together
+    for ranks, c, d in zip(documents, control, data):
+        assert decode_ranks(c, d, np.array([len(ranks)])).tolist() == ranks
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -20,23 +21,38 @@ FILE_TOKENS = 50_000_000
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], "u1")
 
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """(control, data): each rank in as many bytes as it needs, four 2-bit byte counts to a control byte."""
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of consecutive runs starts, and after them where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype="i8")])
+
+
+def _control_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For documents of ``sizes`` ranks: each rank's place among the control bytes' quarters, and where each document's bytes start."""
+    controls = _starts(-(-sizes // 4))
+    return np.arange(sizes.sum()) + np.repeat(4 * controls[:-1] - _starts(sizes)[:-1], sizes), controls
+
+
+def encode_ranks(ranks: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """(control, data) of documents that hold ``sizes`` of the ``ranks`` in a row.
+
+    Each rank takes as many bytes as it needs; four 2-bit byte counts make a
+    control byte, and every document begins a new one.
+    """
     ranks = ranks.astype("<u4")
     extra = (ranks > 0xFF).astype("u1") + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    counts = np.zeros(-(-len(ranks) // 4) * 4, "u1")
-    counts[: len(ranks)] = extra
-    control = counts.reshape(-1, 4) @ np.array([1, 4, 16, 64], "u1")
+    places, controls = _control_places(sizes)
+    counts = np.zeros(4 * controls[-1], "u1")
+    counts[places] = extra
+    control = (counts.reshape(-1, 4) @ np.array([1, 4, 16, 64], "u1")).astype("u1")
     data = ranks.view("u1").reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.astype("u1").tobytes(), data.tobytes()
+    return _binary(control, controls), _binary(data, _starts(extra + 1)[_starts(sizes)])
 
 
-def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ranks behind ``control`` and ``data``, by looking up each control byte's four lengths."""
-    lengths = LENGTHS[np.frombuffer(control, "u1")].ravel()[:n]
-    ends = np.cumsum(lengths, dtype="i8")
+def decode_ranks(control: bytes, data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The ranks of documents in a row, by looking up each control byte's four lengths."""
+    lengths = LENGTHS[np.frombuffer(control, "u1")].ravel()[_control_places(sizes)[0]]
     padded = np.frombuffer(data + bytes(3), "u1")
-    starts = ends - lengths
+    starts = _starts(lengths)[:-1]
     ranks = padded[starts].astype("u4")
     for k in (1, 2, 3):
         longer = np.flatnonzero(lengths > k)
@@ -44,6 +60,12 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks
 
 
+def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Binary values that lie in a row in ``values``, without a copy."""
+    offsets = pa.py_buffer(starts.astype("i4"))
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Write the token ids of every whole text to a new ``folder``, in ascending ``doc_id`` order.
 
@@ -91,10 +113,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids"):
-            rows = [np.frombuffer(ids, "<u4") for ids in batch.column("ids").to_pylist()]
-            control, data = zip(*(encode_ranks(ranks.value[ids]) for ids in rows))
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+            sizes = pc.binary_length(batch.column("ids")).to_numpy().astype("i8") // 4
             file = np.searchsorted(firsts, batch.column("doc_id").fill_null(np.iinfo("i8").min).to_numpy(), "right")
-            columns = [batch.column("doc_id"), pa.array([len(ids) for ids in rows], pa.int64()), pa.array(control), pa.array(data), pa.array(file, pa.int32())]
+            columns = [batch.column("doc_id"), pa.array(sizes), *encode_ranks(ranks.value[ids], sizes), pa.array(file, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data", "file"])
 
     rows = tokens.mapInArrow(coded, "doc_id long, n_tokens long, control binary, data binary, file int")
@@ -109,8 +131,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
-            texts = zip(*(column.to_pylist() for column in columns))
-            yield pa.array([ids.value[decode_ranks(c, d, n)].tobytes() for c, d, n in texts], pa.binary())
+            found = []
+            for part in small_batches([pa.RecordBatch.from_arrays(list(columns), ["control", "data", "n"])], "data"):
+                sizes = part.column("n").to_numpy()
+                control, data = (b"".join(part.column(name).to_pylist()) for name in ("control", "data"))
+                found.append(_binary(ids.value[decode_ranks(control, data, sizes)].view("u1"), 4 * _starts(sizes)))
+            yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     documents = spark.read.parquet(f"{folder}/documents")
     return documents.select("doc_id", "n_tokens", decoded("control", "data", "n_tokens").alias("ids"))
