@@ -46,8 +46,8 @@ class WordEncoder:
     def letters(self, word: str) -> bytes:
         ids = self.parts.get(word)
         if ids is None:
-            tokens = self.merges.tokenize(word.translate(self.spelling))
-            ids = self.parts[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+            tokens = self.merges.tokenize(word if word.isascii() else word.translate(self.spelling))
+            ids = self.parts[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
         return ids
 
     def marks(self, text: str) -> bytes:
