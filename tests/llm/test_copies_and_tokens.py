@@ -15,6 +15,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidewatch.llm import vectors as vector_groups
 from tidewatch.llm.html_text import extract_main_text, main_text
 from tidewatch.llm.packing import best_fit, pack_documents
 from tidewatch.llm.simhash import group_near_copies, near_fingerprints
@@ -88,6 +89,17 @@ def test_vectors_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(vectors).collect()} == want
 
 
+def test_vector_blocks_travel_once_for_each_run(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "BLOCK_ROWS", 4)
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(np.random.default_rng(7).normal(size=(400, 8)))]
+    vectors = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
+    blocks = vector_groups.ordered_blocks(vectors, 8, vector_groups.principal_axes(vectors, 8), 2.0)
+    pairs, n = vector_groups.near_blocks(blocks, 2.0, 8), blocks.count()
+    runs = pairs.select("run_a").distinct().count()
+    assert n >= 100 and pairs.count() == n * (n + 1) // 2 and runs < 2 * vector_groups.RUNS
+    assert vector_groups.blocks_by_runs(blocks, pairs).count() == n * runs
+
+
 @given(st.lists(st.integers(1, 100), max_size=60))
 def test_best_fit_takes_the_tightest_window(lengths):
     lengths = sorted(lengths, reverse=True)

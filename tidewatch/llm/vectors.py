@@ -18,6 +18,8 @@ AXES = 8
 AXES_SAMPLE = 20_000
 BLOCK_ROWS = 1024
 FAN_OUT = 32
+RUNS = 12
+RUN_BYTES = 32 << 20
 BLOCK = "block long, size int, ids binary, copies binary, vectors binary, low array<double>, high array<double>"
 
 
@@ -84,9 +86,11 @@ def ordered_blocks(vectors: DataFrame, dimensions: int, axes: np.ndarray, reach:
     return stored(sequence.select("id", "copies", "vector", "place").mapInArrow(cut, BLOCK))
 
 
-def near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
+def near_blocks(blocks: DataFrame, reach: float, dimensions: int) -> DataFrame:
     """Pairs (``a`` <= ``b``) of blocks whose boxes are at most ``reach`` apart.
 
+    ``run_a`` and ``run_b`` number the run of neighbouring blocks that each lies
+    in: ``RUNS`` of them, or more where they would exceed ``RUN_BYTES``.
     The sequence is joined with itself from the top: intervals of blocks are
     compared by their common boxes, and only pairs that may hold a link are
     opened into the intervals below them.
@@ -97,6 +101,7 @@ def near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
     boxes = blocks.select("block", "low", "high")
     levels = [stored(boxes.withColumn("node", F.row_number().over(Window.orderBy("block")) - 1))]
     size = levels[0].count()
+    run = max(1, min(size // RUNS, RUN_BYTES // (8 * BLOCK_ROWS * max(dimensions, 1))))
     merged = lambda name, pick: F.array(*(pick(F.get(name, i)) for i in range(AXES)))
     while size > 1:
         up = levels[-1].groupBy(F.floor(F.col("node") / FAN_OUT).alias("node"))
@@ -114,22 +119,9 @@ def near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
         opened = pairs.join(side("a"), "a").join(side("b"), "b").where("a_node <= b_node").where(apart <= reach * reach)
         pairs = stored(opened.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
     named = lambda s: levels[0].select(F.col("node").alias(s), F.col("block").alias(f"{s}_block"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").select(F.col("a_block").alias("a"), F.col("b_block").alias("b"))
-
-
-def _compare(a: dict, b: dict, same: bool, dimensions: int, least: float) -> dict:
-    """Links between two blocks: how many each vector has, and enough of them to connect what is connected."""
-    read = lambda side, name, kind: np.frombuffer(side[name], kind)
-    left, right = (read(x, "vectors", "f8").reshape(-1, dimensions) for x in (a, b))
-    ids = np.concatenate([read(a, "ids", "i8"), read(b, "ids", "i8")])
-    linked = left @ right.T >= least
-    if same:
-        np.fill_diagonal(linked, False)
-    counts = np.concatenate([linked @ read(b, "copies", "i8"), read(a, "copies", "i8") @ linked if not same else np.zeros(len(right), "i8")])
-    rows, columns = np.nonzero(linked)
-    top = smallest_connected(rows, columns if same else columns + len(left), len(ids))
-    some, hung = np.flatnonzero(counts), np.flatnonzero(top != np.arange(len(ids)))
-    return {"ids": ids[some].tolist(), "links": counts[some].tolist(), "u": ids[hung].tolist(), "v": ids[top[hung]].tolist()}
+    return pairs.join(named("a"), "a").join(named("b"), "b").select(
+        F.col("a_block").alias("a"), F.col("b_block").alias("b"), F.floor(F.col("a") / run).alias("run_a"), F.floor(F.col("b") / run).alias("run_b")
+    )
 
 
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
@@ -145,7 +137,9 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     Unit vectors with that cosine are at most ``reach`` apart, and so are
     their places on any axes. Sorted by cells of that width on the leading
     principal axes, the vectors form a sequence whose distant blocks need no
-    comparison; the rest are compared as matrices, two blocks at a time.
+    comparison; the rest are compared as matrices, two blocks at a time. A
+    task compares all blocks of two runs, so a block travels once for each run
+    and not once for each block near it.
     """
     reach = math.sqrt(2 - 2 * least_cosine) * (1 + 1e-9)
     good = vectors.where(usable(F.col("embedding"))).groupBy(F.col("embedding").alias("vector"))
@@ -156,16 +150,15 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
         axes = principal_axes(alike, dimensions)
         axes = np.pad(axes, ((0, 0), (0, AXES - axes.shape[1])))
         blocks = ordered_blocks(alike, dimensions, axes, reach)
-        links = _linked(blocks, near_blocks(blocks, reach), dimensions, least_cosine)
+        links = _linked(blocks, near_blocks(blocks, reach, dimensions), dimensions, least_cosine)
         found = links if found is None else found.unionByName(links)
     if found is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     found = stored(found)
-    counts = found.select(F.explode(F.arrays_zip("ids", "links")).alias("x")).groupBy("x.ids").agg(F.sum("x.links").alias("links"))
-    ends = found.select(F.explode(F.arrays_zip("u", "v")).alias("x")).select("x.u", "x.v")
-    components = connected_components(ends, "u", "v")
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    components = connected_components(found.where("id != top"), "id", "top")
     known = (
-        good.join(counts.withColumnRenamed("ids", "id"), "id", "left")
+        good.join(counts, "id", "left")
         .join(components, "id", "left")
         .select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("label", "id").alias("label"))
     )
@@ -177,17 +170,37 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     )
 
 
+def blocks_by_runs(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The data of each block, once for every two runs that have pairs with it."""
+    runs = [F.col("run_a").alias("left_run"), F.col("run_b").alias("right_run")]
+    needed = pairs.select(*runs, F.explode(F.array("a", "b")).alias("block")).distinct()
+    return needed.join(blocks.select("block", "ids", "copies", "vectors"), "block")
+
+
 def _linked(blocks: DataFrame, pairs: DataFrame, dimensions: int, least: float) -> DataFrame:
-    """Compare each pair of blocks where Spark has joined their data."""
-
-    @F.arrow_udf("struct<ids:array<bigint>,links:array<bigint>,u:array<bigint>,v:array<bigint>>")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([(name, pa.list_(pa.int64())) for name in ("ids", "links", "u", "v")])
-        for left, right in batches:
-            rows = ((a.as_py(), b.as_py()) for a, b in zip(left, right))
-            yield pa.array([_compare(a, b, a["block"] == b["block"], dimensions, least) for a, b in rows], kind)
-
-    data = blocks.select(F.struct("block", "ids", "copies", "vectors").alias("data"))
-    left = data.select(F.col("data.block").alias("a"), F.col("data").alias("a_data"))
-    right = data.select(F.col("data.block").alias("b"), F.col("data").alias("b_data"))
-    return pairs.join(left, "a").join(right, "b").select(compare("a_data", "b_data").alias("x")).select("x.*")
+    """Per vector with links between two runs of blocks: their number, and a vector (``top``) that it is connected with."""
+
+    def compare(near: pa.Table, data: pa.Table) -> pa.Table:
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in data.column(name)]
+        place = {block: i for i, block in enumerate(data.column("block").to_pylist())}
+        ids, copies, vectors = read("ids", "i8"), read("copies", "i8"), [v.reshape(-1, dimensions) for v in read("vectors", "f8")]
+        start = np.cumsum([0, *map(len, ids)])
+        links, top = np.zeros(start[-1], "i8"), np.arange(start[-1])
+        for a, b in zip(*(map(place.get, near.column(side).to_pylist()) for side in "ab")):
+            linked = vectors[a] @ vectors[b].T >= least
+            if a == b:
+                np.fill_diagonal(linked, False)
+            rows, columns = np.nonzero(linked)
+            if not len(rows):
+                continue
+            links[start[a] : start[a + 1]] += np.bincount(rows, copies[b][columns], len(ids[a])).astype("i8")
+            if a != b:
+                links[start[b] : start[b + 1]] += np.bincount(columns, copies[a][rows], len(ids[b])).astype("i8")
+            u, v = top[start[a] + rows], top[start[b] + columns]
+            if (apart := u != v).any():
+                top = smallest_connected(u[apart], v[apart], len(top))[top]
+        some, every = np.flatnonzero(links), np.concatenate([*ids, np.zeros(0, "i8")])
+        return pa.table({"id": every[some], "links": links[some], "top": every[top[some]]})
+
+    data = blocks_by_runs(blocks, pairs)
+    return pairs.groupBy("run_a", "run_b").cogroup(data.groupBy("left_run", "right_run")).applyInArrow(compare, "id long, links long, top long")
