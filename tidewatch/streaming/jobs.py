@@ -5,36 +5,25 @@ its outputs and checkpoint, and returns the running query. Outputs are
 written per micro-batch into ``batch_id=<n>`` folders that a replayed
 batch overwrites, and progress lives in the checkpoint, so a restart
 neither loses nor repeats rows.
+
+What a batch must know of earlier ones, it finds in a table that the batch
+before it left under the checkpoint: rows of about the last hour. A batch
+depends on its lines and that table only, and runs as joins and
+aggregations over all vessels at once.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewatch.config import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, EncounterSearch
-from tidewatch.functions.geo import distance_to_centre_km, in_area, in_bounding_box, valid_coordinates
+from tidewatch.config import EncounterSearch
 from tidewatch.operators.proximity import encounter_pairs
 from tidewatch.operators.store import INGEST_COLUMNS, unreadable_times
-from tidewatch.operators.tracks import in_period
-from tidewatch.streaming.feed import (
-    BATCH, MAX_DELAY_S, after_watermark, on_time, read_batches, typed_feed, write_batch,
-)
-
-HOUR_MS = MAX_DELAY_S * 1000
-
-# The per-group functions below run in Python workers. Shipping this module by
-# value lets executors run them without the package installed; they only use
-# numpy and pandas, and their closures hold plain values.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tidewatch.operators.tracks import AREA_COLUMNS, POSITION_KEY, area_extract, deduped_kinematics, in_period, keep_clean
+from tidewatch.sources.positions import typed_with_lineage
+from tidewatch.streaming.feed import BATCH, on_time, read_batch, read_batches, settled_before, write_batch
 
 
 # Ingest
@@ -43,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def start_position_ingest(raw_stream: DataFrame, search: EncounterSearch, table: str, quarantine: str,
                           checkpoint: str) -> StreamingQuery:
     """Type the feed continuously: rows of the period to ``table``, unreadable times to ``quarantine``."""
-    typed = typed_feed(raw_stream)
+    typed = typed_with_lineage(raw_stream)
     raw_cols = raw_stream.select("line_id", "source_file", "timestamp_text")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -83,197 +72,61 @@ class _Both:
 DEDUPE_COLUMNS = ("line_id", "received_at", "timestamp", "mmsi", "latitude", "longitude", "sog", "nav_status")
 DEDUPE_SCHEMA = ("line_id long, received_at timestamp, timestamp timestamp, mmsi long, latitude double, "
                  "longitude double, sog double, nav_status string")
+SEEN_SCHEMA = "mmsi long, timestamp timestamp, latitude double, longitude double"
 
 
-def _position_keys(frame: pd.DataFrame) -> list[tuple]:
-    """Hashable (time, latitude, longitude) keys; NULL and NaN stay distinct and each equals itself."""
-    def part(values, nulls):
-        return ["null" if n else repr(float(v)) for v, n in zip(values, nulls)]
+def first_arrivals(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Of ``rows`` equal in vessel, time and position the first to arrive, unless ``seen`` has that position."""
+    line = F.struct("received_at", "line_id", *(c for c in DEDUPE_COLUMNS if c not in ("received_at", "line_id")))
+    both = rows.select(*POSITION_KEY, line.alias("line")).unionByName(seen.select(*POSITION_KEY), allowMissingColumns=True)
+    groups = both.groupBy(*POSITION_KEY).agg(F.min("line").alias("line"), F.bool_or(F.col("line").isNull()).alias("known"))
+    return groups.where(~F.col("known")).select(*(F.col(f"line.{c}").alias(c) for c in DEDUPE_COLUMNS))
 
-    lat = part(frame["latitude"], frame["lat_null"])
-    lon = part(frame["longitude"], frame["lon_null"])
-    return list(zip(frame["ts_us"].astype("int64"), lat, lon))
 
+def start_dedupe(raw_stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """First arrivals of each (mmsi, timestamp, latitude, longitude) among on-time reports, into ``table``.
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit each (time, position) of one vessel the first time it arrives.
-
-    The state holds the positions seen whose report time is less than an
-    hour behind the arrival watermark: older ones can no longer get an
-    on-time copy and are dropped from the state.
+    Kept between batches are the positions of the last hour of report time,
+    which is all an on-time copy can repeat.
     """
-    seen_ts, seen_key = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-    seen = set(zip(seen_ts, seen_key))
-    rows = [b for b in batches if not b.empty]
-    if rows:
-        batch = pd.concat(rows).sort_values(["received_us", "line_id"], kind="stable")
-        keys = _position_keys(batch)
-        fresh = []
-        for i, k in enumerate(keys):
-            packed = (k[0], f"{k[1]}|{k[2]}")
-            if packed not in seen:
-                seen.add(packed)
-                fresh.append(i)
-        if fresh:
-            yield batch.iloc[fresh][list(DEDUPE_COLUMNS)]
-    horizon_us = (state.getCurrentWatermarkMs() - HOUR_MS) * 1000
-    kept = sorted(k for k in seen if k[0] >= horizon_us)
-    if kept:
-        state.update(([k[0] for k in kept], [k[1] for k in kept]))
-        state.setTimeoutTimestamp(max(kept[0][0] // 1000 + HOUR_MS + 1, state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-
-
-def dedupe_stream(raw_stream: DataFrame) -> DataFrame:
-    """First arrivals of each (mmsi, timestamp, latitude, longitude) among on-time reports.
-
-    State is kept per vessel: the positions it reported within the last
-    hour of report time, which is all an on-time copy can repeat.
-    """
-    fresh = typed_feed(raw_stream).where(after_watermark(on_time() & F.col("mmsi").isNotNull())).select(
-        *DEDUPE_COLUMNS, F.unix_micros("timestamp").alias("ts_us"), F.unix_micros("received_at").alias("received_us"),
-        F.col("latitude").isNull().alias("lat_null"), F.col("longitude").isNull().alias("lon_null"),
-    )
-    return fresh.groupBy("mmsi").applyInPandasWithState(
-        _first_arrival, DEDUPE_SCHEMA, "seen_ts array<long>, seen_key array<string>", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    spark = raw_stream.sparkSession
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        seen = read_batch(spark, f"{checkpoint}/seen", batch_id - 1, SEEN_SCHEMA)
+        rows = typed_with_lineage(batch).where(on_time() & F.col("mmsi").isNotNull())
+        write_batch(first_arrivals(rows, seen), table, batch_id)
+        fresh = read_batch(spark, table, batch_id, DEDUPE_SCHEMA).select(*POSITION_KEY)
+        write_batch(fresh.unionByName(seen).where(F.col("timestamp") >= settled_before(batch)), f"{checkpoint}/seen", batch_id)
 
-def start_dedupe(raw_stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    return dedupe_stream(raw_stream).writeStream.foreachBatch(
-        lambda batch, batch_id: write_batch(batch, table, batch_id)
-    ).option("checkpointLocation", checkpoint).start()
+    return raw_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
 
 
 # Track cleaning and encounter alerts
 
-POINT_FIELDS = ("line_id", "latitude", "longitude", "nav_status", "sog", "cog", "heading",
-                "vessel_name", "ship_type", "distance_to_center_km")
 CLEAN_STREAM_SCHEMA = (
     "line_id long, timestamp timestamp, mmsi long, latitude double, longitude double, nav_status string, "
     "sog double, cog double, vessel_name string, prev_ts timestamp, dt_prev long, step_km double, "
     "implied_sog double, heading double, ship_type string, distance_to_center_km double"
 )
-CLEAN_STATE_SCHEMA = (
-    "last_ts long, last_lat double, last_lon double, "
-    "p_line array<long>, p_ts array<long>, p_lat array<double>, p_lon array<double>, p_nav array<string>, "
-    "p_sog array<double>, p_cog array<double>, p_heading array<double>, p_name array<string>, "
-    "p_ship array<string>, p_dist array<double>"
-)
-_STATE_FIELDS = ("line_id", "ts", "latitude", "longitude", "nav_status", "sog", "cog", "heading",
-                 "vessel_name", "ship_type", "distance_to_center_km")
-
-
-def _haversine_np(lat1, lon1, lat2, lon2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    a = np.sin((p2 - p1) / 2.0) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((np.radians(lon2) - np.radians(lon1)) / 2.0) ** 2
-    return 2.0 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-
-
-def _cleaner(search: EncounterSearch):
-    c = search.cleaning
-    words = tuple(c.stationary_words)
-    max_sog, max_implied, min_sog = float(c.max_reported_sog_kn), float(c.max_implied_sog_kn), float(c.min_moving_sog_kn)
-    min_step, max_gap = float(c.min_step_km), int(c.max_step_gap_s)
-
-    def clean_vessel(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (mmsi,) = key
-        if state.exists:
-            s = state.get
-            last = (s[0], s[1], s[2])
-            pending = pd.DataFrame({f: list(s[3 + i] or []) for i, f in enumerate(_STATE_FIELDS)})
-        else:
-            last = (None, None, None)
-            pending = pd.DataFrame({f: [] for f in _STATE_FIELDS})
-        new = [b[list(_STATE_FIELDS)] for b in batches if not b.empty]
-        if new:
-            pending = pd.concat([pending, *new], ignore_index=True) if len(pending) else pd.concat(new, ignore_index=True)
-        # Repeats of one position: the smallest line id survives.
-        pending = pending.sort_values(["ts", "latitude", "longitude", "line_id"], kind="stable")
-        pending = pending.drop_duplicates(["ts", "latitude", "longitude"], keep="first")
-        horizon_us = (state.getCurrentWatermarkMs() - HOUR_MS) * 1000
-        final = pending[pending["ts"] < horizon_us]
-        rest = pending[pending["ts"] >= horizon_us]
-        if len(final):
-            ts = final["ts"].to_numpy(dtype="int64")
-            lat = final["latitude"].to_numpy(dtype="float64")
-            lon = final["longitude"].to_numpy(dtype="float64")
-            prev_ts = np.concatenate([[last[0] if last[0] is not None else 0], ts[:-1]])
-            prev_lat = np.concatenate([[last[1] if last[1] is not None else np.nan], lat[:-1]])
-            prev_lon = np.concatenate([[last[2] if last[2] is not None else np.nan], lon[:-1]])
-            has_prev = np.ones(len(ts), dtype=bool)
-            has_prev[0] = last[0] is not None
-            dt = np.where(has_prev, ts // 1_000_000 - prev_ts // 1_000_000, 0)
-            step = np.where(has_prev, _haversine_np(lat, lon, prev_lat, prev_lon), np.nan)
-            moving_dt = has_prev & (dt > 0)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                implied = np.where(moving_dt, step / (dt / 3600.0) / KM_PER_NAUTICAL_MILE, np.nan)
-            nav = final["nav_status"].fillna("").str.lower()
-            stationary = np.zeros(len(ts), dtype=bool)
-            for word in words:
-                stationary |= nav.str.contains(word, regex=False).to_numpy()
-            sog = final["sog"].to_numpy(dtype="float64")
-            sog_null = final["sog"].isna().to_numpy()
-            speed_ok = sog_null | ((sog >= 0) & (sog <= max_sog))
-            jump_ok = ~has_prev | (moving_dt & (implied <= max_implied))
-            moving = (~sog_null & (sog >= min_sog)) | (has_prev & (step >= min_step) & (dt <= max_gap))
-            keep = ~stationary & speed_ok & jump_ok & moving
-            out = final.assign(
-                mmsi=mmsi,
-                prev_us=np.where(has_prev, prev_ts, 0),
-                dt_prev=np.where(has_prev, dt, 0),
-                has_prev=has_prev,
-                step_km=step,
-                implied_sog=implied,
-            )[keep]
-            last = (int(ts[-1]), float(lat[-1]), float(lon[-1]))
-            if len(out):
-                yield out[list(CLEAN_OUT_FIELDS)]
-        if len(rest):
-            state.update((*last, *[rest[f].tolist() for f in _STATE_FIELDS]))
-            state.setTimeoutTimestamp(int(rest["ts"].min() // 1000) + HOUR_MS + 1)
-        elif last[0] is not None:
-            state.update((*last, *[[] for _ in _STATE_FIELDS]))
-
-    return clean_vessel
-
-
-CLEAN_OUT_FIELDS = ("line_id", "ts", "mmsi", "latitude", "longitude", "nav_status", "sog", "cog", "vessel_name",
-                    "has_prev", "prev_us", "dt_prev", "step_km", "implied_sog", "heading", "ship_type",
-                    "distance_to_center_km")
-CLEAN_OUT_SCHEMA = (
-    "line_id long, ts long, mmsi long, latitude double, longitude double, nav_status string, sog double, "
-    "cog double, vessel_name string, has_prev boolean, prev_us long, dt_prev long, step_km double, "
-    "implied_sog double, heading double, ship_type string, distance_to_center_km double"
+CLEAN_STREAM_COLUMNS = tuple(column.split()[0] for column in CLEAN_STREAM_SCHEMA.split(", "))
+TRACK_SCHEMA = (
+    "line_id long, timestamp timestamp, mmsi long, latitude double, longitude double, nav_status string, sog double, cog double, "
+    "heading double, vessel_name string, ship_type string, distance_to_center_km double, done boolean"
 )
 
 
-def clean_track_stream(raw_stream: DataFrame, search: EncounterSearch) -> DataFrame:
-    """Cleaned points of on-time reports, each emitted once when its predecessor can no longer change.
+def settled_points(rows: DataFrame, settled: Column, search: EncounterSearch) -> DataFrame:
+    """Cleaned points among ``rows`` before ``settled``; those already ``done`` only serve as predecessors."""
+    points = deduped_kinematics(rows.where(F.col("timestamp") < settled), search.layout.chunk_s)
+    return keep_clean(points.where(~F.col("done")), search.cleaning).select(*CLEAN_STREAM_COLUMNS)
 
-    A point is final once the arrival watermark is an hour past it: any
-    later on-time report is then newer. The per-vessel state holds the
-    last final point and the points of the last hour.
-    """
-    typed = typed_feed(raw_stream)
-    area_rows = typed.where(after_watermark(
-        on_time() & in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates()
-        & in_bounding_box(search.area)
-    )).withColumn("distance_to_center_km", distance_to_centre_km(search.area))
-    area_rows = area_rows.where(F.col("distance_to_center_km") <= F.lit(search.area.radius_km))
-    fields = area_rows.select("mmsi", "received_at", F.unix_micros("timestamp").alias("ts"), *POINT_FIELDS)
-    cleaned = fields.groupBy("mmsi").applyInPandasWithState(
-        _cleaner(search), CLEAN_OUT_SCHEMA, CLEAN_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return cleaned.select(
-        "line_id", F.timestamp_micros("ts").alias("timestamp"), "mmsi", "latitude", "longitude", "nav_status",
-        "sog", "cog", "vessel_name",
-        F.when(F.col("has_prev"), F.timestamp_micros("prev_us")).alias("prev_ts"),
-        F.when(F.col("has_prev"), F.col("dt_prev")).alias("dt_prev"),
-        "step_km", "implied_sog", "heading", "ship_type", "distance_to_center_km",
-    )
+
+def open_tracks(rows: DataFrame, settled: Column) -> DataFrame:
+    """What the next batch needs of ``rows``: points that can still get a new predecessor, and each vessel's last one before them."""
+    rest = [c for c in AREA_COLUMNS if c not in POSITION_KEY]
+    last = rows.where(F.col("timestamp") < settled).groupBy("mmsi").agg(F.max(F.struct("timestamp", "latitude", "longitude", *rest)).alias("last"))
+    last = last.select("mmsi", "last.*", F.lit(True).alias("done"))
+    return rows.where(F.col("timestamp") >= settled).unionByName(last)
 
 
 ALERT_COLUMNS = ("mmsi_a", "mmsi_b", "ts_a", "ts_b", "event_timestamp", "event_latitude", "event_longitude",
@@ -285,6 +138,10 @@ def start_track_cleaning(raw_stream: DataFrame, search: EncounterSearch, points:
                          checkpoint: str) -> StreamingQuery:
     """Clean tracks continuously into ``points``, and raise encounter alerts into ``alerts``.
 
+    A point is written once its predecessor can no longer change: when the
+    feed is an hour past it, any later on-time report is newer. Kept between
+    batches are the points of the last hour and each vessel's last one before.
+
     Each batch's new points are paired among themselves and with points of
     earlier batches within the time tolerance (read back from ``points``),
     so every close pair is alerted exactly once: in the batch of its later
@@ -293,9 +150,17 @@ def start_track_cleaning(raw_stream: DataFrame, search: EncounterSearch, points:
     spark = raw_stream.sparkSession
     tol = search.proximity.max_time_gap_s
 
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        settled = settled_before(batch)
+        rows = area_extract(typed_with_lineage(batch).where(on_time()), search.area, search.period).withColumn("done", F.lit(False))
+        rows = rows.unionByName(read_batch(spark, f"{checkpoint}/open", batch_id - 1, TRACK_SCHEMA)).persist()
+        write_batch(settled_points(rows, settled, search), points, batch_id)
+        write_batch(open_tracks(rows, settled), f"{checkpoint}/open", batch_id)
+        rows.unpersist()
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, points, batch_id)
-        new = spark.read.parquet(f"{points}/{BATCH}={batch_id}")
+        clean(batch, batch_id)
+        new = read_batch(spark, points, batch_id, CLEAN_STREAM_SCHEMA)
         bounds = new.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
         if bounds.lo is None:
             write_batch(spark.createDataFrame([], _alert_schema()), alerts, batch_id)
@@ -310,9 +175,7 @@ def start_track_cleaning(raw_stream: DataFrame, search: EncounterSearch, points:
         fresh = pairs.where(F.col("_new_a") | F.col("_new_b")).select(*ALERT_COLUMNS)
         write_batch(fresh, alerts, batch_id)
 
-    return clean_track_stream(raw_stream, search).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", checkpoint
-    ).start()
+    return raw_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
 
 
 def _alert_schema() -> str:
@@ -324,34 +187,7 @@ def _alert_schema() -> str:
 
 WINDOW_S = 600
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, reports long, vessels long"
-
-
-def _report_counter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    start, vessel = map(int, key)
-    reports = state.get[0] if state.exists else 0
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame({"start_s": [start], "mmsi": [vessel], "reports": [int(reports)]})
-        return
-    state.update((reports + sum(map(len, batches)),))
-    state.setTimeoutTimestamp((start + WINDOW_S) * 1000 + HOUR_MS)
-
-
-def vessel_count_stream(raw_stream: DataFrame, search: EncounterSearch) -> DataFrame:
-    """Reports of each vessel per 10-minute window of report time, emitted once.
-
-    A window can still grow until the arrival watermark is an hour past
-    its end; then all its vessels are final, and come in the same batch.
-    The state is one number per window and vessel, so a busy window is
-    spread over many tasks.
-    """
-    typed = typed_feed(raw_stream)
-    rows = typed.where(after_watermark(
-        on_time() & in_period(search.period) & F.col("mmsi").isNotNull() & valid_coordinates() & in_area(search.area)
-    )).select((F.floor(F.unix_seconds("timestamp") / WINDOW_S) * WINDOW_S).alias("start_s"), "mmsi", "received_at")
-    return rows.groupBy("start_s", "mmsi").applyInPandasWithState(
-        _report_counter, "start_s long, mmsi long, reports long", "reports long", "append", GroupStateTimeout.EventTimeTimeout
-    )
+VESSEL_COUNT_SCHEMA = "start_s long, mmsi long, reports long, final boolean"
 
 
 def window_totals(vessel_counts: DataFrame) -> DataFrame:
@@ -364,7 +200,20 @@ def window_totals(vessel_counts: DataFrame) -> DataFrame:
 
 
 def start_area_counts(raw_stream: DataFrame, search: EncounterSearch, table: str, checkpoint: str) -> StreamingQuery:
-    """Live counts of reports and vessels in the area, each window written to ``table`` once it is final."""
-    return vessel_count_stream(raw_stream, search).writeStream.foreachBatch(
-        lambda batch, batch_id: write_batch(window_totals(batch), table, batch_id)
-    ).option("checkpointLocation", checkpoint).start()
+    """Live counts of reports and vessels in the area per 10 minutes of report time, each window written to ``table`` once it is final.
+
+    A window can still grow until the feed is an hour past its end. Kept
+    between batches is one number per open window and vessel.
+    """
+    spark = raw_stream.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = area_extract(typed_with_lineage(batch).where(on_time()), search.area, search.period)
+        start = (F.floor(F.unix_seconds("timestamp") / WINDOW_S) * WINDOW_S).alias("start_s")
+        known = read_batch(spark, f"{checkpoint}/counts", batch_id - 1, VESSEL_COUNT_SCHEMA).where("not final")
+        counts = rows.select(start, "mmsi", F.lit(1).cast("long").alias("reports")).unionByName(known.drop("final"))
+        final = F.timestamp_seconds(F.col("start_s") + WINDOW_S) <= settled_before(batch)
+        write_batch(counts.groupBy("start_s", "mmsi").agg(F.sum("reports").alias("reports")).withColumn("final", final), f"{checkpoint}/counts", batch_id)
+        write_batch(window_totals(read_batch(spark, f"{checkpoint}/counts", batch_id, VESSEL_COUNT_SCHEMA).where("final")), table, batch_id)
+
+    return raw_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
