@@ -58,6 +58,22 @@ def test_jumps_between_two_ships_on_one_id(spark):
     assert jumps.iterative_jump_removal(points.where("mmsi = 0"), 75.0).collect() == []
 
 
+def test_a_steady_track_is_scanned_once(spark, monkeypatch):
+    # Made up: a ship at steady speed over many chunks, which also go on from one batch of rows to the next.
+    start = datetime(2021, 12, 5, tzinfo=timezone.utc)
+    rows = [(i, 7, start + timedelta(seconds=100 * i), 55.0 + 0.001 * i, 14.0) for i in range(60)]
+    points = spark.createDataFrame(rows, "line_id long, mmsi long, timestamp timestamp, latitude double, longitude double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    scanner, scans = jumps._scanner, []
+    monkeypatch.setattr(jumps, "_scanner", lambda max_knots: scans.append(max_knots) or scanner(max_knots))
+    try:
+        got = jumps.iterative_jump_removal(points, 75.0, chunk_s=600).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.line_id, r.dt_kept) for r in got) == _sequential_scan(_seconds(points))
+    assert len(scans) == 1
+
+
 def test_no_known_ship_type_gives_no_prediction(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     clean, profiles = jobs._clean(spark, folder), jobs._profiles(spark, folder).withColumn("ship_type", F.lit("Undefined"))
