@@ -64,14 +64,15 @@ def test_a_steady_track_is_scanned_once(spark, monkeypatch):
     rows = [(i, 7, start + timedelta(seconds=100 * i), 55.0 + 0.001 * i, 14.0) for i in range(60)]
     points = spark.createDataFrame(rows, "line_id long, mmsi long, timestamp timestamp, latitude double, longitude double")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
-    scanner, scans = jumps._scanner, []
-    monkeypatch.setattr(jumps, "_scanner", lambda max_knots: scans.append(max_knots) or scanner(max_knots))
+    is_empty, asked = type(points).isEmpty, []
+    # Asked before each scan, and once more when none is left.
+    monkeypatch.setattr(type(points), "isEmpty", lambda df: asked.append(df) or is_empty(df))
     try:
         got = jumps.iterative_jump_removal(points, 75.0, chunk_s=600).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted((r.line_id, r.dt_kept) for r in got) == _sequential_scan(_seconds(points))
-    assert len(scans) == 1
+    assert len(asked) == 2
 
 
 def test_no_known_ship_type_gives_no_prediction(spark, data_dir):
