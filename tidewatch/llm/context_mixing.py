@@ -103,6 +103,17 @@ def _pairs(codes: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarra
     return np.unique(np.roll(hashes, 1) * np.uint64(0x9E3779B97F4A7C15) + hashes, return_inverse=True)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """``values`` as all their first bytes, then all their second bytes and so on: high bytes hardly differ, so they take no room once compressed."""
+    return values.view("u1").reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _from_planes(packed: list[bytes], kind: str) -> np.ndarray:
+    """The values of several results of ``_planes``, one after another."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(np.ascontiguousarray(np.frombuffer(x, "u1").reshape(size, -1).T).view(kind).ravel() for x in packed)])
+
+
 def count_pairs(chunks: DataFrame, parts: int) -> DataFrame:
     """Per chunk and range of hashes (``part``): how often training texts hold each of the chunk's pairs of words.
 
@@ -118,15 +129,15 @@ def count_pairs(chunks: DataFrame, parts: int) -> DataFrame:
                 learned = np.repeat(np.frombuffer(row["learned"], "?"), np.frombuffer(row["lengths"], "i8"))
                 n = np.bincount(pair[learned], minlength=len(keys)).astype("u4")
                 cuts = [*pairwise([*np.searchsorted(keys, borders).tolist(), len(keys)])]
-                columns = [[row["chunk"]] * parts, range(parts), [keys[a:b].tobytes() for a, b in cuts], [n[a:b].tobytes() for a, b in cuts]]
+                columns = [[row["chunk"]] * parts, range(parts), [_planes(keys[a:b]) for a, b in cuts], [_planes(n[a:b]) for a, b in cuts]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["to", "part", "keys", "n"])
 
     def merge(rows: pa.Table) -> pa.Table:
         n = rows.column("n").to_pylist()
-        _, pair = np.unique(np.frombuffer(b"".join(rows.column("keys").to_pylist()), "u8"), return_inverse=True)
-        total = np.bincount(pair, np.frombuffer(b"".join(n), "u4")).astype("i8")[pair]
+        _, pair = np.unique(_from_planes(rows.column("keys").to_pylist(), "u8"), return_inverse=True)
+        total = np.bincount(pair, _from_planes(n, "u4")).astype("i8")[pair]
         found = np.split(total, np.cumsum([len(x) // 4 for x in n])[:-1])
-        return pa.table({"to": rows.column("to"), "part": rows.column("part"), "pairs": pa.array([x.tobytes() for x in found], pa.binary())})
+        return pa.table({"to": rows.column("to"), "part": rows.column("part"), "pairs": pa.array(map(_planes, found), pa.binary())})
 
     sent = chunks.select("chunk", "lengths", "learned", "codes", "words").mapInArrow(split, "to long, part long, keys binary, n binary")
     return sent.groupBy("part").applyInArrow(merge, "to long, part long, pairs binary")
@@ -506,8 +517,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = stored(word_blocks(vocabulary, max(1, whole.words // 200_000)))
     scored = stored(score_words(blocks, fit_mixer(blocks, count_contexts(vocabulary))))
 
+    # Stored one after the other, so that the disk holds what one of them shuffles at a time.
+    followed = stored(count_pairs(chunks, max(1, chunks.count())))
     words = listed.select("chunk", "code", F.col("x.words").alias("word")).join(scored, "word").select(F.col("chunk").alias("to"), "code", "c", "kinds", "cost")
-    back = words.unionByName(count_pairs(chunks, max(1, chunks.count())), allowMissingColumns=True)
+    back = stored(words).unionByName(followed, allowMissingColumns=True)
 
     def add_up(chunk: pa.Table, back: pa.Table) -> pa.Table:
         found = back.filter(pc.is_valid(back.column("part"))).sort_by("part").column("pairs").to_pylist()
@@ -517,7 +530,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         codes = np.frombuffer(chunk.column("codes")[0].as_py(), "u4")
         lengths = np.frombuffer(chunk.column("lengths")[0].as_py(), "i8")
         listed = chunk.column("words")[0].as_py()
-        pairs = np.frombuffer(b"".join(found), "i8")[_pairs(codes, listed)[1]]
+        pairs = _from_planes(found, "i8")[_pairs(codes, listed)[1]]
         score = _text_costs(codes, lengths, pairs, known, back.column("cost").to_numpy(), back.column("kinds").to_pylist(), shares) / np.log(10)
         add = lambda values: np.add.reduceat(values.astype("f8")[codes], np.cumsum(lengths) - lengths)
         sizes = np.array([len(w) + 1 for w in listed])
